@@ -50,6 +50,19 @@ def date_spine(spark: SparkSession, lo: dt.date | None, hi: dt.date | None) -> D
     return spark.range(n).select(F.date_add(F.lit(lo), F.col("id").cast("int")).alias("metric_date"))
 
 
+def disjoint_intervals(iv: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Make closed day intervals ``[start, end]`` of the same ``keys`` disjoint.
+
+    One window: each start moves past the largest earlier end, and intervals left
+    empty go. Days covered stay exactly the same, so counting distinct keys per day
+    becomes counting intervals per day.
+    """
+    cols = [F.col(k) for k in keys]
+    earlier = Window.partitionBy(*keys).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    moved = F.greatest(F.col("start"), F.date_add(F.max("end").over(earlier), 1))
+    return iv.select(*cols, moved.alias("start"), F.col("end")).where(F.col("start") <= F.col("end"))
+
+
 def activity_intervals(
     listings: DataFrame,
     keys: tuple[str, ...],
@@ -59,13 +72,14 @@ def activity_intervals(
     """Disjoint closed intervals ``[start, end]`` of activity per ``keys``, clipped at ``hi``.
 
     Rows with a NULL date are dropped first (otherwise clipping would make them look
-    active). Overlapping intervals of the same key are made disjoint with one window:
-    each start moves past the largest earlier end, and intervals left empty go. The
-    window groups hold the few current rows of one listing in one segment.
+    active). The window groups of :func:`disjoint_intervals` hold the few current rows
+    of one listing in one segment.
     """
     cols = [F.col(k) for k in keys]
     if hi is None:
-        return listings.where(F.lit(False)).select(*cols, F.lit(None).cast("date").alias("start"), F.lit(None).cast("date").alias("end"))
+        return listings.where(F.lit(False)).select(
+            *cols, F.lit(None).cast("date").alias("start"), F.lit(None).cast("date").alias("end")
+        )
     start = F.col("created_at")
     end = F.least(active_until("updated_at", days), F.lit(hi))
     iv = (
@@ -73,9 +87,34 @@ def activity_intervals(
         .select(*cols, start.alias("start"), end.alias("end"))
         .where(F.col("start") <= F.col("end"))
     )
-    earlier = Window.partitionBy(*keys).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    moved = F.greatest(F.col("start"), F.date_add(F.max("end").over(earlier), 1))
-    return iv.select(*cols, moved.alias("start"), F.col("end")).where(F.col("start") <= F.col("end"))
+    return disjoint_intervals(iv, keys)
+
+
+def count_intervals(iv: DataFrame, dims: tuple[str, ...], name: str = "active_listing_count") -> DataFrame:
+    """Number of disjoint-per-key intervals covering each (day, dims): a running sum over endpoints.
+
+    Each interval adds +1 on its start and -1 on the day after its end. The deltas are
+    summed per (dims, day) with map-side partial aggregation; the only window then
+    sees at most one row per calendar day and segment. Only cells with a positive
+    count appear, as ``metric_date``.
+    """
+    deltas = iv.select(*dims, F.col("start").alias("day"), F.lit(1).alias("delta")).unionByName(
+        iv.select(*dims, F.date_add("end", 1).alias("day"), F.lit(-1).alias("delta"))
+    )
+    per_day = deltas.groupBy(*dims, "day").agg(F.sum("delta").alias("delta"))
+    order = Window.partitionBy(*dims).orderBy("day")
+    running = F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    stretches = per_day.select(
+        *dims,
+        "day",
+        running.alias("_count"),
+        F.lead("day").over(order).alias("next_day"),
+    ).where(F.col("_count") > 0)
+    return stretches.select(
+        F.explode(F.sequence("day", F.date_sub("next_day", 1))).alias("metric_date"),
+        *dims,
+        F.col("_count").cast("long").alias(name),
+    )
 
 
 def active_listings_by_day(
@@ -107,21 +146,4 @@ def active_listing_counts(
     Only cells with at least one active listing appear. Work grows with the number of
     listings plus the number of output cells, never with listings x days.
     """
-    iv = activity_intervals(listings, ("listing_id", *dims), hi, days)
-    deltas = iv.select(*dims, F.col("start").alias("day"), F.lit(1).alias("delta")).unionByName(
-        iv.select(*dims, F.date_add("end", 1).alias("day"), F.lit(-1).alias("delta"))
-    )
-    per_day = deltas.groupBy(*dims, "day").agg(F.sum("delta").alias("delta"))
-    order = Window.partitionBy(*dims).orderBy("day")
-    running = F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    stretches = per_day.select(
-        *dims,
-        "day",
-        running.alias("active_listing_count"),
-        F.lead("day").over(order).alias("next_day"),
-    ).where(F.col("active_listing_count") > 0)
-    return stretches.select(
-        F.explode(F.sequence("day", F.date_sub("next_day", 1))).alias("metric_date"),
-        *dims,
-        F.col("active_listing_count").cast("long").alias("active_listing_count"),
-    )
+    return count_intervals(activity_intervals(listings, ("listing_id", *dims), hi, days), dims)

@@ -248,3 +248,60 @@ def dropped_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_lead_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_lead_report(staged_contacts_of(spark, tables_dir), 14)
+
+
+# ----------------------------------------------------------------------------
+# Listing history and as-was analysis
+
+# Moment of the example point-in-time view.
+EXAMPLE_AS_OF = dt.datetime(2025, 6, 30, 23, 59, 59)
+
+
+def history_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every listing delivery day into a fresh history store and return the history."""
+    from leadlens.plans.history import snapshot_step
+    from leadlens.session import new_work_path
+
+    return snapshot_step(spark, tables.listing_rows(spark, tables_dir), new_work_path(spark, "listing-history"))
+
+
+def snapshot_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-2 history of listings over all delivery days."""
+    return history_of(spark, tables_dir)
+
+
+def listing_history_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.operators import history
+
+    return history.listing_history_as_of(history_of(spark, tables_dir), EXAMPLE_AS_OF)
+
+
+def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.operators import history
+
+    return history.listing_price_changes(history_of(spark, tables_dir))
+
+
+def attribute_leads_as_was(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.operators import history
+
+    return history.attribute_leads_as_was(staged_contacts_of(spark, tables_dir), history_of(spark, tables_dir))
+
+
+def as_was_vs_current_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.operators import history
+
+    contacts = staged_contacts_of(spark, tables_dir)
+    attributed = leads.attribute_leads(contacts, current_listings_of(spark, tables_dir))
+    as_was = history.attribute_leads_as_was(contacts, history_of(spark, tables_dir))
+    return history.as_was_vs_current(attributed, as_was)
+
+
+def leads_mart_as_was(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.operators import history
+
+    contacts = staged_contacts_of(spark, tables_dir)
+    lo, hi = activity.date_bounds_values(current_listings_of(spark, tables_dir), contacts)
+    versions = history_of(spark, tables_dir)
+    as_was = history.attribute_leads_as_was(contacts, versions)
+    return history.leads_mart_as_was(versions, as_was, lo, hi)
