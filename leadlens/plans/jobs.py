@@ -305,3 +305,46 @@ def leads_mart_as_was(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions = history_of(spark, tables_dir)
     as_was = history.attribute_leads_as_was(contacts, versions)
     return history.leads_mart_as_was(versions, as_was, lo, hi)
+
+
+# ----------------------------------------------------------------------------
+# Stored tables and files
+
+
+def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the current-state listings table and return it read back."""
+    from leadlens.plans.build import publish_current_listings
+    from leadlens.session import new_work_path
+
+    return publish_current_listings(spark, tables.listing_rows(spark, tables_dir), new_work_path(spark, "warehouse"))
+
+
+def build_leads_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole daily build into a fresh warehouse folder; returns the stored mart."""
+    from leadlens.plans.build import build_leads_mart as build
+    from leadlens.session import new_work_path
+
+    return build(
+        spark,
+        tables.listing_rows(spark, tables_dir),
+        tables.contact_rows(spark, tables_dir),
+        new_work_path(spark, "warehouse"),
+    )
+
+
+def publish_mart_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the mart as a month-partitioned table and return it read back."""
+    from leadlens.plans.build import publish_mart
+    from leadlens.session import new_work_path
+
+    return publish_mart(spark, mart_of(spark, tables_dir), new_work_path(spark, "published-mart"))
+
+
+def export_mart_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the mart as headed CSV and return the files read back."""
+    from leadlens.session import new_work_path
+    from leadlens.sources.mart_csv import export_csv, read_mart_csv
+
+    path = new_work_path(spark, "mart-csv")
+    export_csv(mart_of(spark, tables_dir), path)
+    return read_mart_csv(spark, path)
