@@ -348,3 +348,78 @@ def export_mart_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_path(spark, "mart-csv")
     export_csv(mart_of(spark, tables_dir), path)
     return read_mart_csv(spark, path)
+
+
+# ----------------------------------------------------------------------------
+# Delivery contracts and the gate
+
+
+def _delivery_inputs(spark: SparkSession, tables_dir: str):
+    from leadlens.operators import deliveries
+
+    files = tables.delivery_files(spark, tables_dir)
+    stats = deliveries.file_line_stats(tables.listing_rows(spark, tables_dir), tables.contact_rows(spark, tables_dir))
+    return files, stats
+
+
+def check_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.operators import deliveries
+
+    files, stats = _delivery_inputs(spark, tables_dir)
+    return deliveries.check_headers(files, stats)
+
+
+def check_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.operators import deliveries
+
+    files, stats = _delivery_inputs(spark, tables_dir)
+    return deliveries.check_manifest(files, tables.delivery_controls(spark, tables_dir), stats)
+
+
+def check_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.operators import deliveries
+
+    files, stats = _delivery_inputs(spark, tables_dir)
+    return deliveries.check_volume(files, stats)
+
+
+def check_row_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.operators import deliveries
+
+    return deliveries.check_row_contract(tables.listing_rows(spark, tables_dir), tables.contact_rows(spark, tables_dir))
+
+
+def check_delivery_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.operators import deliveries
+
+    return deliveries.check_delivery_sla(tables.delivery_files(spark, tables_dir), tables.feed_sources(spark, tables_dir))
+
+
+def gate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.operators import deliveries
+
+    files, stats = _delivery_inputs(spark, tables_dir)
+    return deliveries.gate_deliveries(
+        files,
+        deliveries.check_manifest(files, tables.delivery_controls(spark, tables_dir), stats),
+        deliveries.check_headers(files, stats),
+        deliveries.check_volume(files, stats),
+    )
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.operators import deliveries
+
+    files, stats = _delivery_inputs(spark, tables_dir)
+    return deliveries.quarantine_report(gate_deliveries(spark, tables_dir), files, stats)
+
+
+def sender_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.operators import deliveries
+
+    return deliveries.sender_scorecard(
+        gate_deliveries(spark, tables_dir),
+        check_delivery_sla(spark, tables_dir),
+        check_row_contract(spark, tables_dir),
+        tables.delivery_files(spark, tables_dir),
+    )
