@@ -423,3 +423,30 @@ def sender_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
         check_row_contract(spark, tables_dir),
         tables.delivery_files(spark, tables_dir),
     )
+
+
+def _gate_inputs(spark: SparkSession, tables_dir: str) -> dict:
+    return {
+        "files": tables.delivery_files(spark, tables_dir),
+        "controls": tables.delivery_controls(spark, tables_dir),
+        "listing_rows": tables.listing_rows(spark, tables_dir),
+        "contact_rows": tables.contact_rows(spark, tables_dir),
+        "sources": tables.feed_sources(spark, tables_dir),
+    }
+
+
+def validate_and_gate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily gate into a fresh folder; returns the admitted contact rows, staged."""
+    from leadlens.plans.daily import validate_and_gate
+    from leadlens.session import new_work_path
+
+    result = validate_and_gate(spark, root=new_work_path(spark, "gate"), **_gate_inputs(spark, tables_dir))
+    return staging.stage_contacts(result.admitted_contacts)
+
+
+def daily_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One daily run into a fresh folder; returns the mart built from admitted rows."""
+    from leadlens.plans.daily import daily_batch_run as run
+    from leadlens.session import new_work_path
+
+    return run(spark, root=new_work_path(spark, "daily"), **_gate_inputs(spark, tables_dir))
