@@ -20,7 +20,10 @@ listing_text AS (
         trim(r.updated_at, s.zs) AS updated_text,
         trim(r.agent_id, s.zs) AS agent_id,
         lower(trim(r.furnished_flag, s.zs)) AS furnished_text,
-        r.feed_date, r.file_id, r.landed_at
+        r.feed_date, r.file_id, r.landed_at,
+        r.listing_id AS raw_listing_id, r.property_type AS raw_property_type, r.city AS raw_city,
+        r.region AS raw_region, r.price AS raw_price, r.created_at AS raw_created_at,
+        r.updated_at AS raw_updated_at, r.agent_id AS raw_agent_id
     FROM listing_rows r, space_separators s
 ),
 staged_listings_all AS (
@@ -40,7 +43,8 @@ staged_listings_all AS (
         agent_id,
         CASE WHEN furnished_text IN ('yes', 'true', '1', 'y') THEN TRUE
              WHEN furnished_text IN ('no', 'false', '0', 'n') THEN FALSE END AS furnished,
-        feed_date, file_id, landed_at, price_text, created_text, updated_text
+        feed_date, file_id, landed_at, price_text, created_text, updated_text,
+        raw_listing_id, raw_property_type, raw_city, raw_region, raw_price, raw_created_at, raw_updated_at, raw_agent_id
     FROM listing_text
 ),
 staged_listings AS (
@@ -53,7 +57,9 @@ contact_text AS (
         trim(r.listing_id, s.zs) AS listing_id,
         lower(trim(r.contact_source, s.zs)) AS contact_source,
         trim(r.contact_timestamp, s.zs) AS ts_text,
-        r.file_id, r.feed_date, r.landed_at
+        r.file_id, r.feed_date, r.landed_at,
+        r.contact_id AS raw_contact_id, r.listing_id AS raw_listing_id, r.contact_source AS raw_contact_source,
+        r.contact_timestamp AS raw_contact_timestamp
     FROM contact_rows r, space_separators s
 ),
 contact_parts AS (
@@ -67,6 +73,7 @@ contact_parts AS (
 staged_contacts_all AS (
     SELECT
         contact_id, listing_id, contact_source, ts_text,
+        raw_contact_id, raw_listing_id, raw_contact_source, raw_contact_timestamp,
         CASE WHEN ts_shape AND hh <= '23' AND mi <= '59' AND ss <= '59'
             THEN TRY_CAST(TRY_CAST(substr(ts_text, 1, 10) AS DATE) || ' ' || hh || ':' || mi || ':' || ss AS TIMESTAMP)
         END AS contact_timestamp,
