@@ -34,6 +34,17 @@ FLAG_TRUE = ("yes", "true", "1", "y")
 FLAG_FALSE = ("no", "false", "0", "n")
 
 
+def price_from_clean(t: Column) -> Column:
+    """:func:`parse_price` on text that is already trimmed."""
+    body = F.when(F.startswith(t, F.lit("-")), F.substring(t, 2, 1 << 30)).otherwise(t)
+    whole = F.substring_index(body, ".", 1).try_cast("long")
+    first_fraction_digit = F.when(F.contains(body, F.lit(".")), F.substring(F.substring_index(body, ".", -1), 1, 1))
+    round_up = F.coalesce(first_fraction_digit >= F.lit("5"), F.lit(False)).cast("long")
+    magnitude = F.try_add(whole, round_up)
+    signed = F.when(F.startswith(t, F.lit("-")), -magnitude).otherwise(magnitude)
+    return F.when(t.rlike(PRICE_PATTERN), signed)
+
+
 def parse_price(c: Column | str) -> Column:
     """Price text to a whole number, rounded half away from zero; anything else is NULL.
 
@@ -41,13 +52,12 @@ def parse_price(c: Column | str) -> Column:
     decimal, so long fractions such as ``12.4999999999999`` round exactly: a
     fraction is at least one half exactly when its first digit is 5 or more.
     """
-    t = clean_text(c)
-    whole = F.regexp_extract(t, PRICE_PATTERN, 2).try_cast("long")
-    first_fraction_digit = F.substring(F.regexp_extract(t, PRICE_PATTERN, 3), 1, 1)
-    round_up = (first_fraction_digit >= F.lit("5")).cast("long")
-    magnitude = F.try_add(whole, round_up)
-    signed = F.when(F.regexp_extract(t, PRICE_PATTERN, 1) == "-", -magnitude).otherwise(magnitude)
-    return F.when(t.rlike(PRICE_PATTERN), signed)
+    return price_from_clean(clean_text(c))
+
+
+def date_from_clean(t: Column) -> Column:
+    """:func:`parse_date_prefix` on text that is already trimmed."""
+    return F.when(t.rlike(DATE_PREFIX_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
 
 
 def parse_date_prefix(c: Column | str) -> Column:
@@ -55,35 +65,37 @@ def parse_date_prefix(c: Column | str) -> Column:
 
     ``2024/03/05``, ``2024.03.05`` and impossible dates such as ``2023-02-29`` are NULL.
     """
-    t = clean_text(c)
-    return F.when(
-        t.rlike(DATE_PREFIX_PATTERN),
-        F.try_to_date(F.regexp_extract(t, DATE_PREFIX_PATTERN, 1), "yyyy-MM-dd"),
-    )
+    return date_from_clean(clean_text(c))
 
 
-def parse_wallclock_timestamp(c: Column | str) -> Column:
-    """Timestamp as written, without time zone; a zone mark is ignored, nothing is converted.
+def timestamp_from_clean(t: Column) -> Column:
+    """:func:`parse_wallclock_timestamp` on text that is already trimmed.
 
-    Accepts ``YYYY-MM-DD HH:MM[:SS]`` with a space or ``T`` and an optional ``Z`` or
-    ``+hh:mm``. Day-first forms and junk are NULL, and so are out-of-range fields.
+    The shape is checked once with a regular expression; the fields then sit at
+    fixed positions and are cut out with ``substring``.
     """
-    t = clean_text(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIMESTAMP_PATTERN, i)
+    def field(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).cast("int")
 
-    seconds = F.when(part(6) == "", F.lit("0")).otherwise(part(6)).cast("int")
-    hour, minute = part(4).cast("int"), part(5).cast("int")
+    seconds = F.when(F.substring(t, 17, 1) == ":", field(18, 2)).otherwise(F.lit(0))
+    hour, minute = field(12, 2), field(15, 2)
     in_range = (hour <= 23) & (minute <= 59) & (seconds <= 59)
     return F.when(
         t.rlike(TIMESTAMP_PATTERN) & in_range,
-        F.try_make_timestamp_ntz(
-            part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, seconds
-        ),
+        F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), hour, minute, seconds),
     )
 
 
+def parse_wallclock_timestamp(c: Column | str) -> Column:
+    """Timestamp as written, without time zone; a zone mark is ignored, nothing is converted.
+
+    Accepts ``YYYY-MM-DD HH:MM[:SS]`` with a space or ``T`` and an optional ``Z`` or
+    ``+hh:mm``. Day-first forms and junk are NULL, and so are out-of-range fields.
+    """
+    return timestamp_from_clean(clean_text(c))
+
+
 def parse_flag(c: Column | str) -> Column:
     """Yes/no text to a boolean: yes, true, 1, y are true; no, false, 0, n are false; else NULL."""
     t = clean_enum(c)

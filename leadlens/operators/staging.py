@@ -9,12 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.parse import (
-    parse_date_prefix,
-    parse_flag,
-    parse_price,
-    parse_wallclock_timestamp,
-)
+from leadlens.functions.parse import date_from_clean, parse_flag, price_from_clean, timestamp_from_clean
 from leadlens.functions.text import clean_enum, clean_text
 
 STAGED_LISTING_COLUMNS = (
@@ -29,20 +24,34 @@ STAGED_LISTING_COLUMNS = (
 )
 
 
-def staged_listing_exprs() -> list:
-    """The eight typed listing columns as expressions over raw text columns."""
+def _cleaned_listing_text() -> list:
+    """First pass: every listing text column trimmed (property type also lower-cased)."""
     return [
         clean_text("listing_id").alias("listing_id"),
         clean_enum("property_type").alias("property_type"),
         clean_text("city").alias("city"),
         clean_text("region").alias("region"),
-        parse_price("price").alias("price"),
-        parse_date_prefix("created_at").alias("created_at"),
-        parse_date_prefix("updated_at").alias("updated_at"),
+        clean_text("price").alias("price"),
+        clean_text("created_at").alias("created_at"),
+        clean_text("updated_at").alias("updated_at"),
         clean_text("agent_id").alias("agent_id"),
     ]
 
 
+def _typed_listing_columns() -> list:
+    """Second pass: price and dates parsed from the trimmed text."""
+    return [
+        F.col("listing_id"),
+        F.col("property_type"),
+        F.col("city"),
+        F.col("region"),
+        price_from_clean(F.col("price")).alias("price"),
+        date_from_clean(F.col("created_at")).alias("created_at"),
+        date_from_clean(F.col("updated_at")).alias("updated_at"),
+        F.col("agent_id"),
+    ]
+
+
 def stage_listings(raw: DataFrame, promoted: tuple[str, ...] = (), with_landed_at: bool = False) -> DataFrame:
     """Typed listings: ids and places trimmed, property type lower-cased, price and dates parsed.
 
@@ -50,25 +59,37 @@ def stage_listings(raw: DataFrame, promoted: tuple[str, ...] = (), with_landed_a
     ``furnished`` column (NULL for files that never carried it). ``with_landed_at``
     keeps the landing time, which picking the latest delivery needs.
     """
-    cols = staged_listing_exprs() + [F.col("feed_date"), F.col("file_id")]
+    extra = [F.col("feed_date"), F.col("file_id")]
     if with_landed_at:
-        cols.append(F.col("landed_at"))
+        extra.append(F.col("landed_at"))
     if "furnished_flag" in promoted:
         flag = F.col("furnished_flag") if "furnished_flag" in raw.columns else F.lit(None).cast("string")
-        cols.append(parse_flag(flag).alias("furnished"))
-    return raw.select(*cols)
+        extra.append(parse_flag(flag).alias("furnished"))
+    # Two projections: the trimmed text is computed once and then parsed (Spark does
+    # not merge projections that would repeat a costly expression).
+    cleaned = raw.select(*_cleaned_listing_text(), *extra)
+    return cleaned.select(*_typed_listing_columns(), *[c for c in cleaned.columns if c not in STAGED_LISTING_COLUMNS])
 
 
 def stage_contacts(raw: DataFrame) -> DataFrame:
     """Typed leads: ids trimmed, source lower-cased, wall-clock timestamp and its date."""
-    ts = parse_wallclock_timestamp("contact_timestamp")
-    return raw.select(
+    cleaned = raw.select(
         clean_text("contact_id").alias("contact_id"),
         clean_text("listing_id").alias("listing_id"),
         clean_enum("contact_source").alias("contact_source"),
-        ts.alias("contact_timestamp"),
-        F.to_date(ts).alias("contact_date"),
-        F.col("file_id"),
-        F.col("feed_date"),
-        F.col("landed_at"),
+        clean_text("contact_timestamp").alias("contact_timestamp"),
+        "file_id",
+        "feed_date",
+        "landed_at",
+    )
+    typed = cleaned.withColumn("contact_timestamp", timestamp_from_clean(F.col("contact_timestamp")))
+    return typed.select(
+        "contact_id",
+        "listing_id",
+        "contact_source",
+        "contact_timestamp",
+        F.to_date("contact_timestamp").alias("contact_date"),
+        "file_id",
+        "feed_date",
+        "landed_at",
     )
