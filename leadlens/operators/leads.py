@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from leadlens.operators.activity import DEFAULT_DIMS
 
+# log2 of the HyperLogLog sketch size: relative standard error about 0.8%, so a 5%
+# error is six standard errors away. Small cells stay in the sketch's exact
+# list/set modes, where distinct ids are counted without register collisions.
+SKETCH_LG_K = 14
+
 
 def attribute_leads(contacts: DataFrame, listings: DataFrame, dims: tuple[str, ...] = DEFAULT_DIMS) -> DataFrame:
     """Inner match of every staged lead to the current listing rows with its listing_id.
@@ -39,12 +44,12 @@ def lead_counts(contacts: DataFrame, listings: DataFrame, dims: tuple[str, ...]
 
 
 def approx_lead_counts(
-    contacts: DataFrame, listings: DataFrame, dims: tuple[str, ...] = DEFAULT_DIMS, rsd: float = 0.01
+    contacts: DataFrame, listings: DataFrame, dims: tuple[str, ...] = DEFAULT_DIMS, lg_config_k: int = SKETCH_LG_K
 ) -> DataFrame:
-    """Estimated distinct leads per (contact_date, dims) with a HyperLogLog++ sketch.
+    """Estimated distinct leads per (contact_date, dims) with HyperLogLog sketches.
 
     The same cells as :func:`lead_counts`. Sketches merge map-side, so there is no
-    shuffle keyed by contact id; ``rsd`` is the relative standard deviation.
+    shuffle keyed by contact id and a hot cell costs one fixed-size sketch.
     """
     leads = contacts.where(F.col("contact_id").isNotNull() & F.col("contact_date").isNotNull()).select(
         "contact_id", "listing_id", "contact_date"
@@ -53,5 +58,5 @@ def approx_lead_counts(
     return (
         leads.join(segments, "listing_id", "inner")
         .groupBy(F.col("contact_date").alias("metric_date"), *dims)
-        .agg(F.approx_count_distinct("contact_id", rsd).cast("double").alias("approx_leads"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("contact_id", lg_config_k)).cast("double").alias("approx_leads"))
     )

@@ -20,7 +20,7 @@ from leadlens.operators.activity import (
     active_listings_by_day,
     date_bounds_values,
 )
-from leadlens.operators.leads import lead_counts
+from leadlens.operators.leads import SKETCH_LG_K, lead_counts
 
 MART_COLUMNS = (
     "metric_date",
@@ -71,12 +71,12 @@ def approx_active_listing_counts(
     hi: dt.date | None,
     dims: tuple[str, ...] = DEFAULT_DIMS,
     days: int = ACTIVE_DAYS_AFTER_UPDATE,
-    rsd: float = 0.01,
+    lg_config_k: int = SKETCH_LG_K,
 ) -> DataFrame:
-    """Estimated distinct active listings per (metric_date, dims), with HyperLogLog++ sketches."""
+    """Estimated distinct active listings per (metric_date, dims), with HyperLogLog sketches."""
     bridge = active_listings_by_day(listings, hi, dims, days)
     return bridge.groupBy("metric_date", *dims).agg(
-        F.approx_count_distinct("listing_id", rsd).cast("double").alias("approx_active_listings")
+        F.hll_sketch_estimate(F.hll_sketch_agg("listing_id", lg_config_k)).cast("double").alias("approx_active_listings")
     )
 
 
