@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.operators.activity import DEFAULT_DIMS
+from leadlens.operators.skew import salted_join
 
 # log2 of the HyperLogLog sketch size: relative standard error about 0.8%, so a 5%
 # error is six standard errors away. Small cells stay in the sketch's exact
@@ -18,12 +19,13 @@ def attribute_leads(contacts: DataFrame, listings: DataFrame, dims: tuple[str, .
 
     One row per matching pair, repeats kept; leads on unknown listings drop out and a
     NULL id matches nothing. Activity is not tested. A featured listing that draws a
-    large share of all leads is one hot join key: adaptive execution splits that
-    partition of the lead side (skew join) while the listing side stays one row per key.
+    large share of all leads is a hot join key; its leads are spread over many tasks
+    by a salted join (see :mod:`leadlens.operators.skew`).
     """
     leads = contacts.select("contact_id", "listing_id", "contact_date")
     segments = listings.select("listing_id", *dims)
-    return leads.join(segments, "listing_id", "inner").select("contact_id", "listing_id", "contact_date", *dims)
+    joined = salted_join(leads, segments, "listing_id", spread_by="contact_id")
+    return joined.select("contact_id", "listing_id", "contact_date", *dims)
 
 
 def lead_counts(contacts: DataFrame, listings: DataFrame, dims: tuple[str, ...] = DEFAULT_DIMS) -> DataFrame:
@@ -37,7 +39,7 @@ def lead_counts(contacts: DataFrame, listings: DataFrame, dims: tuple[str, ...]
     )
     segments = listings.select("listing_id", *dims).distinct()
     return (
-        leads.join(segments, "listing_id", "inner")
+        salted_join(leads, segments, "listing_id", spread_by="contact_id")
         .groupBy(F.col("contact_date").alias("metric_date"), *dims)
         .agg(F.countDistinct("contact_id").alias("leads_count"))
     )
@@ -56,7 +58,7 @@ def approx_lead_counts(
     )
     segments = listings.select("listing_id", *dims).distinct()
     return (
-        leads.join(segments, "listing_id", "inner")
+        salted_join(leads, segments, "listing_id", spread_by="contact_id")
         .groupBy(F.col("contact_date").alias("metric_date"), *dims)
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("contact_id", lg_config_k)).cast("double").alias("approx_leads"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.metrics import is_active
 from leadlens.functions.parse import utc_date
 from leadlens.operators.activity import DEFAULT_DIMS
+from leadlens.operators.skew import salted_join
 
 # Accepted values of the enumerations, as declared by the data tests.
 PROPERTY_TYPES = ("apartment", "house", "parking")
@@ -153,7 +154,7 @@ def _attributed_pairs(contacts: DataFrame, listings: DataFrame, dims: tuple[str,
     leads = contacts.where(F.col("contact_id").isNotNull() & F.col("contact_date").isNotNull()).select(
         "contact_id", "listing_id", "contact_date"
     )
-    return leads.join(listings.select("listing_id", "created_at", "updated_at", *dims), "listing_id", "inner")
+    return salted_join(leads, listings.select("listing_id", "created_at", "updated_at", *dims), "listing_id", "contact_id")
 
 
 def _cells(mart: DataFrame, dims: tuple[str, ...]) -> DataFrame:
