@@ -32,9 +32,23 @@ def current_listings_of(spark: SparkSession, tables_dir: str, promoted: tuple[st
     return listings.current_listings(tables.listing_rows(spark, tables_dir), promoted)
 
 
+def stored_contacts_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged contacts materialized once (a reliable checkpoint in the shared folder).
+
+    Jobs that scan the contacts several times (calendar bounds, hot-key detection,
+    the counts) then read typed rows instead of parsing the raw text each time.
+    """
+    return staged_contacts_of(spark, tables_dir).checkpoint(eager=True)
+
+
+def stored_listings_of(spark: SparkSession, tables_dir: str, promoted: tuple[str, ...] = ()) -> DataFrame:
+    """Current listings materialized once, for jobs that use them several times."""
+    return current_listings_of(spark, tables_dir, promoted).checkpoint(eager=True)
+
+
 def mart_of(spark: SparkSession, tables_dir: str, dims: tuple[str, ...] = activity.DEFAULT_DIMS) -> DataFrame:
     """The daily mart computed straight from the feeds (not stored)."""
-    return mart.leads_mart(current_listings_of(spark, tables_dir), staged_contacts_of(spark, tables_dir), dims)
+    return mart.leads_mart(stored_listings_of(spark, tables_dir), stored_contacts_of(spark, tables_dir), dims)
 
 
 # ----------------------------------------------------------------------------
@@ -74,38 +88,38 @@ def listing_activity_intervals(spark: SparkSession, tables_dir: str) -> DataFram
 
 def active_listings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing-day bridge: every calendar day each current listing is active."""
-    cur = current_listings_of(spark, tables_dir)
-    _, hi = activity.date_bounds_values(cur, staged_contacts_of(spark, tables_dir))
+    cur = stored_listings_of(spark, tables_dir)
+    _, hi = activity.date_bounds_values(cur, stored_contacts_of(spark, tables_dir))
     return activity.active_listings_by_day(cur, hi)
 
 
 def active_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct active listings per day, region and property type."""
-    cur = current_listings_of(spark, tables_dir)
-    _, hi = activity.date_bounds_values(cur, staged_contacts_of(spark, tables_dir))
+    cur = stored_listings_of(spark, tables_dir)
+    _, hi = activity.date_bounds_values(cur, stored_contacts_of(spark, tables_dir))
     return activity.active_listing_counts(cur, hi)
 
 
 def approx_active_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct active listings per day, region and property type."""
-    cur = current_listings_of(spark, tables_dir)
-    _, hi = activity.date_bounds_values(cur, staged_contacts_of(spark, tables_dir))
+    cur = stored_listings_of(spark, tables_dir)
+    _, hi = activity.date_bounds_values(cur, stored_contacts_of(spark, tables_dir))
     return mart.approx_active_listing_counts(cur, hi)
 
 
 def attribute_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lead with the current region and property type of its listing."""
-    return leads.attribute_leads(staged_contacts_of(spark, tables_dir), current_listings_of(spark, tables_dir))
+    return leads.attribute_leads(stored_contacts_of(spark, tables_dir), stored_listings_of(spark, tables_dir))
 
 
 def lead_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct leads per contact date, region and property type."""
-    return leads.lead_counts(staged_contacts_of(spark, tables_dir), current_listings_of(spark, tables_dir))
+    return leads.lead_counts(stored_contacts_of(spark, tables_dir), stored_listings_of(spark, tables_dir))
 
 
 def approx_lead_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct leads per contact date, region and property type."""
-    return leads.approx_lead_counts(staged_contacts_of(spark, tables_dir), current_listings_of(spark, tables_dir))
+    return leads.approx_lead_counts(stored_contacts_of(spark, tables_dir), stored_listings_of(spark, tables_dir))
 
 
 # ----------------------------------------------------------------------------
@@ -129,8 +143,8 @@ def leads_mart_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leads_mart_by_furnished(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart's metric split further by the promoted furnished flag."""
-    cur = current_listings_of(spark, tables_dir, promoted=("furnished_flag",))
-    return mart.leads_mart(cur, staged_contacts_of(spark, tables_dir), ("region", "property_type", "furnished"))
+    cur = stored_listings_of(spark, tables_dir, promoted=("furnished_flag",))
+    return mart.leads_mart(cur, stored_contacts_of(spark, tables_dir), ("region", "property_type", "furnished"))
 
 
 # ----------------------------------------------------------------------------
@@ -225,8 +239,8 @@ def orphan_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = current_listings_of(spark, tables_dir)
-    contacts = staged_contacts_of(spark, tables_dir)
+    cur = stored_listings_of(spark, tables_dir)
+    contacts = stored_contacts_of(spark, tables_dir)
     return quality.quality_report(cur, contacts, mart.leads_mart(cur, contacts))
 
 
@@ -235,14 +249,14 @@ def duplicate_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inactive_listing_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = current_listings_of(spark, tables_dir)
-    contacts = staged_contacts_of(spark, tables_dir)
+    cur = stored_listings_of(spark, tables_dir)
+    contacts = stored_contacts_of(spark, tables_dir)
     return quality.inactive_listing_leads(contacts, cur, mart.leads_mart(cur, contacts))
 
 
 def dropped_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = current_listings_of(spark, tables_dir)
-    contacts = staged_contacts_of(spark, tables_dir)
+    cur = stored_listings_of(spark, tables_dir)
+    contacts = stored_contacts_of(spark, tables_dir)
     return quality.dropped_leads(contacts, cur, mart.leads_mart(cur, contacts))
 
 
@@ -285,14 +299,14 @@ def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attribute_leads_as_was(spark: SparkSession, tables_dir: str) -> DataFrame:
     from leadlens.operators import history
 
-    return history.attribute_leads_as_was(staged_contacts_of(spark, tables_dir), history_of(spark, tables_dir))
+    return history.attribute_leads_as_was(stored_contacts_of(spark, tables_dir), history_of(spark, tables_dir))
 
 
 def as_was_vs_current_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     from leadlens.operators import history
 
-    contacts = staged_contacts_of(spark, tables_dir)
-    attributed = leads.attribute_leads(contacts, current_listings_of(spark, tables_dir))
+    contacts = stored_contacts_of(spark, tables_dir)
+    attributed = leads.attribute_leads(contacts, stored_listings_of(spark, tables_dir))
     as_was = history.attribute_leads_as_was(contacts, history_of(spark, tables_dir))
     return history.as_was_vs_current(attributed, as_was)
 
@@ -300,8 +314,8 @@ def as_was_vs_current_restatement(spark: SparkSession, tables_dir: str) -> DataF
 def leads_mart_as_was(spark: SparkSession, tables_dir: str) -> DataFrame:
     from leadlens.operators import history
 
-    contacts = staged_contacts_of(spark, tables_dir)
-    lo, hi = activity.date_bounds_values(current_listings_of(spark, tables_dir), contacts)
+    contacts = stored_contacts_of(spark, tables_dir)
+    lo, hi = activity.date_bounds_values(stored_listings_of(spark, tables_dir), contacts)
     versions = history_of(spark, tables_dir)
     as_was = history.attribute_leads_as_was(contacts, versions)
     return history.leads_mart_as_was(versions, as_was, lo, hi)
