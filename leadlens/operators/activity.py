@@ -98,9 +98,11 @@ def count_intervals(iv: DataFrame, dims: tuple[str, ...], name: str = "active_li
     sees at most one row per calendar day and segment. Only cells with a positive
     count appear, as ``metric_date``.
     """
-    deltas = iv.select(*dims, F.col("start").alias("day"), F.lit(1).alias("delta")).unionByName(
-        iv.select(*dims, F.date_add("end", 1).alias("day"), F.lit(-1).alias("delta"))
+    endpoints = F.array(
+        F.struct(F.col("start").alias("day"), F.lit(1).alias("delta")),
+        F.struct(F.date_add("end", 1).alias("day"), F.lit(-1).alias("delta")),
     )
+    deltas = iv.select(*dims, F.inline(endpoints))
     per_day = deltas.groupBy(*dims, "day").agg(F.sum("delta").alias("delta"))
     order = Window.partitionBy(*dims).orderBy("day")
     running = F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -62,3 +62,20 @@ def approx_lead_counts(
         .groupBy(F.col("contact_date").alias("metric_date"), *dims)
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("contact_id", lg_config_k)).cast("double").alias("approx_leads"))
     )
+
+
+def leads_by_source(contacts: DataFrame, listings: DataFrame, dims: tuple[str, ...] = DEFAULT_DIMS) -> DataFrame:
+    """Distinct leads per (contact_date, dims, contact_source): the channel mix behind the mart.
+
+    Leads are attributed to their listing's current segment as in :func:`lead_counts`;
+    NULL segment values and NULL sources are values of their own.
+    """
+    leads = contacts.where(F.col("contact_id").isNotNull() & F.col("contact_date").isNotNull()).select(
+        "contact_id", "listing_id", "contact_date", "contact_source"
+    )
+    segments = listings.select("listing_id", *dims).distinct()
+    return (
+        salted_join(leads, segments, "listing_id", spread_by="contact_id")
+        .groupBy(F.col("contact_date").alias("metric_date"), *dims, "contact_source")
+        .agg(F.countDistinct("contact_id").alias("leads_count"))
+    )

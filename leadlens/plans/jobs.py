@@ -122,6 +122,11 @@ def approx_lead_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leads.approx_lead_counts(stored_contacts_of(spark, tables_dir), stored_listings_of(spark, tables_dir))
 
 
+def leads_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct leads per contact date, region, property type and contact source."""
+    return leads.leads_by_source(stored_contacts_of(spark, tables_dir), stored_listings_of(spark, tables_dir))
+
+
 # ----------------------------------------------------------------------------
 # Marts
 
