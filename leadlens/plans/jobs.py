@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.operators import activity, leads, listings, mart, quality, reports, staging
+from leadlens.session import shared_dir
 from leadlens.sources import tables
 
 
@@ -38,11 +39,13 @@ def stored_contacts_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     Jobs that scan the contacts several times (calendar bounds, hot-key detection,
     the counts) then read typed rows instead of parsing the raw text each time.
     """
+    shared_dir(spark)
     return staged_contacts_of(spark, tables_dir).checkpoint(eager=True)
 
 
 def stored_listings_of(spark: SparkSession, tables_dir: str, promoted: tuple[str, ...] = ()) -> DataFrame:
     """Current listings materialized once, for jobs that use them several times."""
+    shared_dir(spark)
     return current_listings_of(spark, tables_dir, promoted).checkpoint(eager=True)
 
 
