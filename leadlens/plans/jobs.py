@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.operators import activity, leads, listings, mart, quality, reports, staging
-from leadlens.session import shared_dir
+from leadlens.session import materialize
 from leadlens.sources import tables
 
 
@@ -34,24 +34,23 @@ def current_listings_of(spark: SparkSession, tables_dir: str, promoted: tuple[st
 
 
 def stored_contacts_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged contacts materialized once (a reliable checkpoint in the shared folder).
+    """Staged contacts materialized once (written to the shared folder and read back).
 
     Jobs that scan the contacts several times (calendar bounds, hot-key detection,
     the counts) then read typed rows instead of parsing the raw text each time.
     """
-    shared_dir(spark)
-    return staged_contacts_of(spark, tables_dir).checkpoint(eager=True)
+    return materialize(staged_contacts_of(spark, tables_dir), "staged-contacts")
 
 
 def stored_listings_of(spark: SparkSession, tables_dir: str, promoted: tuple[str, ...] = ()) -> DataFrame:
     """Current listings materialized once, for jobs that use them several times."""
-    shared_dir(spark)
-    return current_listings_of(spark, tables_dir, promoted).checkpoint(eager=True)
+    return materialize(current_listings_of(spark, tables_dir, promoted), "current-listings")
 
 
 def mart_of(spark: SparkSession, tables_dir: str, dims: tuple[str, ...] = activity.DEFAULT_DIMS) -> DataFrame:
-    """The daily mart computed straight from the feeds (not stored)."""
-    return mart.leads_mart(stored_listings_of(spark, tables_dir), stored_contacts_of(spark, tables_dir), dims)
+    """The daily mart computed from the feeds and materialized once (reports take several passes over it)."""
+    computed = mart.leads_mart(stored_listings_of(spark, tables_dir), stored_contacts_of(spark, tables_dir), dims)
+    return materialize(computed, "mart")
 
 
 # ----------------------------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC wall clock, adaptive execution with skew-join
 # splitting and partition coalescing.
@@ -54,3 +54,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh folder under the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, but the data is computed once, stored
+    columnar, and later scans get column pruning, filter pushdown and a free row count.
+    """
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
