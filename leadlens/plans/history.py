@@ -28,8 +28,9 @@ def snapshot_step(
     root: str,
     run_col: str = "feed_date",
     staged: DataFrame | None = None,
+    max_runs: int | None = None,
 ) -> DataFrame:
-    """Apply every run not yet stored, in run order, and store the result as a new version.
+    """Apply every run not yet stored (or the next ``max_runs``), in run order, and store a new version.
 
     ``raw_listings`` are landed listing lines (or ``staged`` rows carrying ``run_col``).
     Runs already recorded under ``root`` are skipped, so a stopped replay resumes after
@@ -46,6 +47,12 @@ def snapshot_step(
     new_runs = staged.select(F.col(run_col).alias("run_date")).distinct()
     if last is not None:
         new_runs = new_runs.where(F.col("run_date") > F.lit(last))
+    if max_runs is not None:
+        until = new_runs.orderBy("run_date").limit(max_runs).agg(F.max("run_date").alias("d")).first()["d"]
+        if until is not None:
+            accepted = accepted.where(F.col("run_date") <= F.lit(until))
+            conflicts = conflicts.where(F.col("run_date") <= F.lit(until))
+            new_runs = new_runs.where(F.col("run_date") <= F.lit(until))
     if new_runs.isEmpty() and prior is not None:
         return prior
     after = None
@@ -59,6 +66,17 @@ def snapshot_step(
     return stored_history(spark, root)
 
 
+def replay_history(spark: SparkSession, raw_listings: DataFrame, root: str, runs_per_step: int = 1) -> DataFrame:
+    """Replay all runs, storing a new history version after every ``runs_per_step`` runs."""
+    while True:
+        done = read_published(spark, f"{root}/runs")
+        before = done.count() if done is not None else 0
+        history = snapshot_step(spark, raw_listings, root, max_runs=runs_per_step)
+        after = read_published(spark, f"{root}/runs")
+        if after is None or after.count() == before:
+            return history
+
+
 def skipped_keys(spark: SparkSession, root: str) -> DataFrame | None:
     """Keys skipped for conflicting rows: (listing_id, run_date, rows)."""
     return read_published(spark, f"{root}/skipped")

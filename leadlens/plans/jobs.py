@@ -89,10 +89,16 @@ def listing_activity_intervals(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def active_listings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listing-day bridge: every calendar day each current listing is active."""
+    """Listing-day bridge: every calendar day each current listing is active, stored by month."""
+    from leadlens.session import new_work_path
+    from leadlens.sources.store import month_key, read_partitioned
+
     cur = stored_listings_of(spark, tables_dir)
-    _, hi = activity.date_bounds_values(cur, stored_contacts_of(spark, tables_dir))
-    return activity.active_listings_by_day(cur, hi)
+    _, hi = activity.date_bounds_values(cur, staged_contacts_of(spark, tables_dir))
+    bridge = activity.active_listings_by_day(cur, hi)
+    path = new_work_path(spark, "listing-days")
+    bridge.withColumn("month", month_key("metric_date")).write.partitionBy("month").parquet(path)
+    return read_partitioned(spark, path).select(*bridge.columns)
 
 
 def active_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

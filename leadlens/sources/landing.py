@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlens.functions.parse import parse_iso_date
-from leadlens.sources.tables import CONTACT_COLUMNS, LISTING_COLUMNS
+from leadlens.sources.tables import CONTACT_COLUMNS, LISTING_COLUMNS, LISTING_OPTIONAL_COLUMNS
 
 # Widest header a delivered file may have; further columns are ignored.
 MAX_COLUMNS = 64
 POSITIONAL_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
 FEED_COLUMNS = {"listings": LISTING_COLUMNS, "contacts": CONTACT_COLUMNS}
+# Columns some senders add; kept in raw tables so they can be promoted later.
+OPTIONAL_COLUMNS = {"listings": LISTING_OPTIONAL_COLUMNS, "contacts": ()}
 # Reader settings: doubled quotes, text kept exactly (no trimming), one record per line.
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -108,19 +110,22 @@ def load_feed(
     feed: str,
     paths: list[str] | None = None,
     headers: DataFrame | None = None,
+    keep_optional: bool = False,
 ) -> DataFrame:
     """Raw lines of a feed's files, bound by header name: the feed's columns as text,
     ``data_date`` (the folder name as a date, else NULL) and ``file_path`` relative to ``root``.
 
     ``paths`` limits the load to some files (e.g. those not loaded yet); ``headers``
     (file_path, header) skips reading first lines when a registry already has them.
+    ``keep_optional`` also keeps the feed's optional columns (NULL where a file lacks them).
     """
     if paths is None:
         paths = [r["path"] for r in list_delivered_files(spark, root, feed).where(F.col("size_bytes") > 0).collect()]
     heads = headers if headers is not None else file_headers(spark, paths)
-    bound = bind_by_header(read_lines(spark, paths), heads, FEED_COLUMNS[feed])
+    columns = FEED_COLUMNS[feed] + (OPTIONAL_COLUMNS[feed] if keep_optional else ())
+    bound = bind_by_header(read_lines(spark, paths), heads, columns)
     _, folder = delivery_of(F.col("file_path"))
-    return bound.select(*FEED_COLUMNS[feed], parse_iso_date(folder).alias("data_date"), "file_path")
+    return bound.select(*columns, parse_iso_date(folder).alias("data_date"), "file_path")
 
 
 def delivery_of(file_path: Column) -> tuple[Column, Column]:

@@ -75,3 +75,12 @@ def test_as_of_and_price_changes(spark):
     assert as_of == {"a": 100, "b": 200, "gone": 5}
     changes = [(r["listing_id"], r["previous_price"], r["price"], r["price_change"]) for r in history.listing_price_changes(hist).collect()]
     assert changes == [("a", 100, 110, 10)]
+
+
+def test_run_at_a_time_replay_stores_each_run(spark):
+    from leadlens.plans.history import replay_history
+    from leadlens.sources.store import published_versions
+
+    root = tempfile.mkdtemp(prefix="history-")
+    assert versions(replay_history(spark, three_runs(spark), root, runs_per_step=1)) == EXPECTED
+    assert published_versions(spark, f"{root}/history") == [1, 2, 3]

@@ -66,3 +66,12 @@ def test_dry_run_lists_errors(spark):
     assert errors[("listings/2024-01-03/s2-001.csv", "updated_at", None, "missing_column")] == 1
     assert errors[("listings/2024-01-03/s1-001.csv", "price", "n/a", "bad_value")] == 1
     assert sum(1 for k in errors if k[0] == "listings/latest/s3-001.csv") == 8
+
+
+def test_raw_table_keeps_new_columns(spark):
+    root = landing_area()
+    store = tempfile.mkdtemp(prefix="raw-")
+    loads.ingest_feed(spark, root, "listings", f"{store}/raw", f"{store}/history")
+    write(root, "listings/2024-01-05/s1-001.csv", HEADER + ",furnished_flag\nL6,house,C,R,1,2024-01-05,2024-01-05,A6,yes\n")
+    raw = {r["listing_id"]: r for r in loads.ingest_feed(spark, root, "listings", f"{store}/raw", f"{store}/history").collect()}
+    assert raw["L6"]["furnished_flag"] == "yes" and raw["L1"]["furnished_flag"] is None
