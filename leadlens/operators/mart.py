@@ -22,16 +22,6 @@ from leadlens.operators.activity import (
 )
 from leadlens.operators.leads import SKETCH_LG_K, lead_counts
 
-MART_COLUMNS = (
-    "metric_date",
-    "region",
-    "property_type",
-    "active_listing_count",
-    "leads_count",
-    "leads_per_active_listing",
-)
-
-
 def join_supply_demand(active: DataFrame, leads: DataFrame, dims: tuple[str, ...]) -> DataFrame:
     """Left join of active counts to lead counts on (metric_date, dims); missing leads are 0."""
     keys = ("metric_date", *dims)

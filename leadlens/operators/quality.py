@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.metrics import is_active
@@ -44,9 +44,6 @@ DECLARED_TESTS = (
     ("mart", "leads_per_active_listing", "not_null", None),
 )
 
-REPORT_SCHEMA = "table_name string, column_name string, rule string, failures bigint, passed boolean"
-
-
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     """Rows where ``col`` is NULL."""
     return df.where(F.col(col).isNull())
@@ -206,8 +203,3 @@ def late_lead_report(contacts: DataFrame, lookback_days: int = 14) -> DataFrame:
     return units.groupBy("contact_date").agg(
         F.count(F.lit(1)).alias("late_leads"), F.max("lag").cast("int").alias("max_lag_days")
     )
-
-
-def numbered(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position in the given total order (for small, bounded results)."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
