@@ -60,10 +60,18 @@ def check_accepted_values(df: DataFrame, col: str, values: tuple[str, ...]) -> D
     return df.where(bad).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
 
 
-def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-null ``col`` matches no parent ``key``; all child columns, repeats kept."""
-    keys = parent.select(F.col(key).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    return child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
+def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str, spread_by: str | None = None) -> DataFrame:
+    """Child rows whose non-null ``col`` matches no parent ``key``; all child columns, repeats kept.
+
+    With ``spread_by`` (a child column), hot values of ``col`` are salted so that a
+    value holding a large share of the child rows does not land in one task.
+    """
+    keys = parent.select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct().withColumn("_found", F.lit(True))
+    rows = child.where(F.col(col).isNotNull())
+    if spread_by is None:
+        return rows.join(keys.drop("_found"), col, "left_anti").select(*child.columns)
+    matched = salted_join(rows, keys, col, spread_by, "left")
+    return matched.where(F.col("_found").isNull()).select(*child.columns)
 
 
 def _report_rows(table: str, checks: list[tuple[str, str, Column]], source: DataFrame) -> DataFrame:
@@ -108,9 +116,9 @@ def quality_report(listings: DataFrame, contacts: DataFrame, mart: DataFrame) ->
             )
         elif rule == "relationships":
             parent, key = arg
-            orphans = check_relationship(tables[table].select(col), col, tables[parent], key).agg(
-                F.count(F.lit(1)).alias("failures")
-            )
+            child = tables[table]
+            spread = "contact_id" if "contact_id" in child.columns and col != "contact_id" else None
+            orphans = check_relationship(child, col, tables[parent], key, spread).agg(F.count(F.lit(1)).alias("failures"))
             parts.append(
                 orphans.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.lit(rule).alias("rule"), "failures")
             )

@@ -243,7 +243,11 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_relationship(
-        staged_contacts_of(spark, tables_dir), "listing_id", current_listings_of(spark, tables_dir), "listing_id"
+        staged_contacts_of(spark, tables_dir),
+        "listing_id",
+        current_listings_of(spark, tables_dir),
+        "listing_id",
+        spread_by="contact_id",
     )
 
 
