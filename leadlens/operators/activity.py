@@ -149,3 +149,31 @@ def active_listing_counts(
     listings plus the number of output cells, never with listings x days.
     """
     return count_intervals(activity_intervals(listings, ("listing_id", *dims), hi, days), dims)
+
+
+def listing_lifetime(
+    listings: DataFrame,
+    contacts: DataFrame,
+    hi: dt.date | None,
+    days: int = ACTIVE_DAYS_AFTER_UPDATE,
+) -> DataFrame:
+    """Per current listing and segment: active calendar days, leads received and leads per active day.
+
+    Active days are the lengths of the disjoint activity intervals (no day-by-day
+    expansion). Leads are distinct non-null contact ids with a contact date, on any
+    day; the per-listing distinct count is aggregated partially per (listing, lead)
+    first, so a featured listing's leads do not meet in one task before that.
+    """
+    from leadlens.functions.metrics import ratio_half_up
+
+    keys = ("listing_id", "region", "property_type")
+    iv = activity_intervals(listings, keys, hi, days)
+    active = iv.groupBy(*keys).agg(F.sum(F.datediff("end", "start") + 1).cast("long").alias("active_days"))
+    leads = (
+        contacts.where(F.col("contact_id").isNotNull() & F.col("contact_date").isNotNull())
+        .groupBy("listing_id")
+        .agg(F.countDistinct("contact_id").alias("leads"))
+    )
+    out = active.join(leads, "listing_id", "left")
+    n = F.coalesce(F.col("leads"), F.lit(0)).cast("long")
+    return out.select(*keys, "active_days", n.alias("leads"), ratio_half_up(n, F.col("active_days")).alias("leads_per_active_day"))

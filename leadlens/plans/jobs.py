@@ -130,6 +130,14 @@ def approx_lead_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leads.approx_lead_counts(stored_contacts_of(spark, tables_dir), stored_listings_of(spark, tables_dir))
 
 
+def listing_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current listing: active days, leads received and leads per active day."""
+    cur = stored_listings_of(spark, tables_dir)
+    contacts = stored_contacts_of(spark, tables_dir)
+    _, hi = activity.date_bounds_values(cur, contacts)
+    return activity.listing_lifetime(cur, contacts, hi)
+
+
 def leads_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct leads per contact date, region, property type and contact source."""
     return leads.leads_by_source(stored_contacts_of(spark, tables_dir), stored_listings_of(spark, tables_dir))
