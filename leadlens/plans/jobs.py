@@ -22,14 +22,17 @@ from leadlens.sources import tables
 
 
 def staged_listings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed listing lines read from the landed listing table."""
     return staging.stage_listings(tables.listing_rows(spark, tables_dir))
 
 
 def staged_contacts_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed contact lines read from the landed contact table."""
     return staging.stage_contacts(tables.contact_rows(spark, tables_dir))
 
 
 def current_listings_of(spark: SparkSession, tables_dir: str, promoted: tuple[str, ...] = ()) -> DataFrame:
+    """Current listings from the landed listing change feed (lazy, not stored)."""
     return listings.current_listings(tables.listing_rows(spark, tables_dir), promoted)
 
 
@@ -173,10 +176,12 @@ def leads_mart_by_furnished(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trailing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart's rows of its last 14 calendar days."""
     return reports.trailing_window(mart_of(spark, tables_dir), 14)
 
 
 def summarize_last_14d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments ranked by their mean daily leads per active listing over the last 14 days."""
     return reports.summarize_last_days(mart_of(spark, tables_dir), 14)
 
 
@@ -190,46 +195,57 @@ EXAMPLE_SLICE = {
 
 
 def slice_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's example filter: June 2025, two regions, every property type."""
     return reports.slice_mart(mart_of(spark, tables_dir), **EXAMPLE_SLICE)
 
 
 def latest_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the filtered mart on its single latest date."""
     return reports.latest_slice(reports.slice_mart(mart_of(spark, tables_dir)))
 
 
 def mart_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last dates of the mart, for the dashboard's date filter."""
     return reports.mart_date_range(mart_of(spark, tables_dir))
 
 
 def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region and property-type choices for the dashboard's filters."""
     return reports.dimension_values(mart_of(spark, tables_dir))
 
 
 def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest date, total leads that day and the mean leads per active listing."""
     return reports.headline_kpis(latest_slice(spark, tables_dir))
 
 
 def format_headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline figures as display text."""
     return reports.format_headline_kpis(headline_kpis(spark, tables_dir))
 
 
 def daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: summed active listings and leads over the filtered mart, and their ratio."""
     return reports.daily_trend(reports.slice_mart(mart_of(spark, tables_dir)))
 
 
 def region_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions on the latest filtered day ranked by their ratio of summed leads to listings."""
     return reports.dimension_ranking(latest_slice(spark, tables_dir), "region")
 
 
 def property_type_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Property types on the latest filtered day ranked by their ratio of sums."""
     return reports.dimension_ranking(latest_slice(spark, tables_dir), "property_type")
 
 
 def latest_kpi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's detail table: every segment of the latest day, best ratio first."""
     return reports.latest_kpi_table(latest_slice(spark, tables_dir))
 
 
 def mart_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most recent mart rows, newest day and best ratio first."""
     return reports.mart_preview(mart_of(spark, tables_dir), 100)
 
 
@@ -238,18 +254,22 @@ def mart_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged contact rows without a usable contact timestamp."""
     return quality.check_not_null(staged_contacts_of(spark, tables_dir), "contact_timestamp")
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contact ids that occur on more than one staged row."""
     return quality.check_unique(staged_contacts_of(spark, tables_dir), "contact_id")
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged property types outside apartment, house and parking."""
     return quality.check_accepted_values(staged_listings_of(spark, tables_dir), "property_type", quality.PROPERTY_TYPES)
 
 
 def check_relationship(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged contacts whose listing id matches no current listing."""
     return quality.check_relationship(
         staged_contacts_of(spark, tables_dir),
         "listing_id",
@@ -260,32 +280,38 @@ def check_relationship(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unknown listing id: distinct leads and first and last contact dates."""
     return quality.orphan_leads(check_relationship(spark, tables_dir))
 
 
 def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All declared data tests on current listings, staged contacts and the mart, as one report."""
     cur = stored_listings_of(spark, tables_dir)
     contacts = stored_contacts_of(spark, tables_dir)
     return quality.quality_report(cur, contacts, mart.leads_mart(cur, contacts))
 
 
 def duplicate_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated contact ids: plain re-sends versus ids reused for different leads."""
     return quality.duplicate_contacts(staged_contacts_of(spark, tables_dir))
 
 
 def inactive_listing_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mart cell, counted leads whose listing was not active on the lead date."""
     cur = stored_listings_of(spark, tables_dir)
     contacts = stored_contacts_of(spark, tables_dir)
     return quality.inactive_listing_leads(contacts, cur, mart.leads_mart(cur, contacts))
 
 
 def dropped_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads on known listings that the mart cannot count (NULL segment or no active cell)."""
     cur = stored_listings_of(spark, tables_dir)
     contacts = stored_contacts_of(spark, tables_dir)
     return quality.dropped_leads(contacts, cur, mart.leads_mart(cur, contacts))
 
 
 def late_lead_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per contact date, leads that first landed more than 14 days after they happened."""
     return quality.late_lead_report(staged_contacts_of(spark, tables_dir), 14)
 
 
@@ -310,24 +336,28 @@ def snapshot_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_history_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing as it was at the example moment, from the type-2 history."""
     from leadlens.operators import history
 
     return history.listing_history_as_of(history_of(spark, tables_dir), EXAMPLE_AS_OF)
 
 
 def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price moves between consecutive versions of each listing."""
     from leadlens.operators import history
 
     return history.listing_price_changes(history_of(spark, tables_dir))
 
 
 def attribute_leads_as_was(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lead with the listing attributes valid at its timestamp."""
     from leadlens.operators import history
 
     return history.attribute_leads_as_was(stored_contacts_of(spark, tables_dir), history_of(spark, tables_dir))
 
 
 def as_was_vs_current_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days and regions whose lead counts change between as-was and current attribution."""
     from leadlens.operators import history
 
     contacts = stored_contacts_of(spark, tables_dir)
@@ -337,6 +367,7 @@ def as_was_vs_current_restatement(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def leads_mart_as_was(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily mart with each listing's segment and dates as they were on each day."""
     from leadlens.operators import history
 
     contacts = stored_contacts_of(spark, tables_dir)
@@ -394,6 +425,7 @@ def export_mart_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _delivery_inputs(spark: SparkSession, tables_dir: str):
+    """The landing registry and per-file line statistics of both row tables."""
     from leadlens.operators import deliveries
 
     files = tables.delivery_files(spark, tables_dir)
@@ -402,6 +434,7 @@ def _delivery_inputs(spark: SparkSession, tables_dir: str):
 
 
 def check_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered file's header checked against its feed's columns."""
     from leadlens.operators import deliveries
 
     files, stats = _delivery_inputs(spark, tables_dir)
@@ -409,6 +442,7 @@ def check_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivery's files, lines, date and schema version against its control file."""
     from leadlens.operators import deliveries
 
     files, stats = _delivery_inputs(spark, tables_dir)
@@ -416,6 +450,7 @@ def check_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender and calendar day: lines delivered against the previous day, within tolerance."""
     from leadlens.operators import deliveries
 
     files, stats = _delivery_inputs(spark, tables_dir)
@@ -423,18 +458,21 @@ def check_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_row_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file and rule, lines breaking the row-level data contract."""
     from leadlens.operators import deliveries
 
     return deliveries.check_row_contract(tables.listing_rows(spark, tables_dir), tables.contact_rows(spark, tables_dir))
 
 
 def check_delivery_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender and calendar day: on time, late or missing against the sender's deadline."""
     from leadlens.operators import deliveries
 
     return deliveries.check_delivery_sla(tables.delivery_files(spark, tables_dir), tables.feed_sources(spark, tables_dir))
 
 
 def gate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: admitted or quarantined, with the failing checks as reasons."""
     from leadlens.operators import deliveries
 
     files, stats = _delivery_inputs(spark, tables_dir)
@@ -447,6 +485,7 @@ def gate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected deliveries with their reasons, files and lines."""
     from leadlens.operators import deliveries
 
     files, stats = _delivery_inputs(spark, tables_dir)
@@ -454,6 +493,7 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sender_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly per sender and feed: deliveries, accepted, late, missing and contract violations."""
     from leadlens.operators import deliveries
 
     return deliveries.sender_scorecard(
@@ -465,6 +505,7 @@ def sender_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _gate_inputs(spark: SparkSession, tables_dir: str) -> dict:
+    """The landed tables the gate reads."""
     return {
         "files": tables.delivery_files(spark, tables_dir),
         "controls": tables.delivery_controls(spark, tables_dir),
