@@ -28,6 +28,16 @@ def is_active(
     return F.coalesce(c.isNotNull() & u.isNotNull() & (d >= c) & (d <= active_until(u, days)), F.lit(False))
 
 
+def days_before(day: Column | str, n: int) -> Column:
+    """The date ``n`` days before ``day``."""
+    return F.date_sub(_col(day), n)
+
+
+def zero_fill(count: Column | str) -> Column:
+    """A missing count is 0."""
+    return F.coalesce(_col(count), F.lit(0))
+
+
 def _floor_div(num: Column, den: Column) -> Column:
     """Exact integer floor division of two non-negative longs."""
     return ((num - F.pmod(num, den)) / den).cast("long")

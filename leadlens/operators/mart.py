@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.metrics import ACTIVE_DAYS_AFTER_UPDATE, ratio_half_up
+from leadlens.functions.metrics import ACTIVE_DAYS_AFTER_UPDATE, ratio_half_up, zero_fill
 from leadlens.operators.activity import (
     DEFAULT_DIMS,
     active_listing_counts,
@@ -28,7 +28,7 @@ def join_supply_demand(active: DataFrame, leads: DataFrame, dims: tuple[str, ...
     renamed = leads.select(*[F.col(k).alias(f"_lead_{k}") for k in keys], "leads_count")
     cond = [active[k] == renamed[f"_lead_{k}"] for k in keys]
     joined = active.join(renamed, cond, "left")
-    leads_count = F.coalesce(F.col("leads_count"), F.lit(0)).cast("long")
+    leads_count = zero_fill("leads_count").cast("long")
     return joined.select(
         *[active[k] for k in keys],
         F.col("active_listing_count"),

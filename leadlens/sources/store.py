@@ -27,6 +27,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a relation without storing it, so later steps (and SQL) can scan it by name."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty if it does not exist."""
     fs, jpath = _fs(spark, path)
