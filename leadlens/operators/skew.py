@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A featured listing can draw a tenth of all leads or more; joined by listing id, all
-its leads would meet in one task. Hot keys are found first with a partially
-aggregated count (their number is bounded by ``1 / hot_share``, so the list is
-small by construction and safe to broadcast). Rows of hot keys on the big side get
+its leads would meet in one task. Hot keys are found first with a one-pass
+frequent-items summary (their number is bounded by ``1 / hot_share``, so the list
+is small by construction and safe to broadcast). Rows of hot keys on the big side get
 a salt in ``0 .. salts - 1`` taken from a hash of another column; the small side's
 rows of hot keys are copied once per salt. The join on (key, salt) then spreads a
 hot key over ``salts`` tasks, and cold keys join exactly as before.
@@ -21,11 +21,15 @@ SALTS = 64
 
 
 def hot_keys(big: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``hot_share`` of ``big``'s rows (at most ``1 / hot_share`` of them)."""
-    total = big.count()
-    threshold = max(1, int(total * hot_share))
-    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = [r[key] for r in counts.where(F.col("_n") >= threshold).select(key).collect()]
+    """Keys that may hold at least ``hot_share`` of ``big``'s rows (at most ``1 / hot_share`` of them).
+
+    One pass with Spark's frequent-items summary: per-partition counters are merged
+    without shuffling the keys, and no key holding that share is ever missed. A few
+    keys below the share may be reported as well; salting them costs nothing in
+    correctness.
+    """
+    row = big.where(F.col(key).isNotNull()).freqItems([key], support=hot_share).first()
+    hot = [k for k in (row[0] if row is not None else None) or [] if k is not None]
     return big.sparkSession.createDataFrame([(k,) for k in hot], f"{key} string")
 
 
