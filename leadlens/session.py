@@ -2,12 +2,11 @@
 
 Jobs that store tables or cut lineage write under the folder the cluster names
 in ``spark.checkpoint.dir``. A session without that setting (a laptop, a test)
-gets a fresh local folder, created once per session.
+uses a folder below its warehouse (``spark.sql.warehouse.dir``), which is shared too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,20 +39,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a new local one only when none is set."""
+    """The cluster's shared checkpoint folder; without one, a folder in the warehouse."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="leadlens-")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     spark.sparkContext.setCheckpointDir(configured)
     return (spark.sparkContext.getCheckpointDir() or configured).rstrip("/")
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unused path under the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unused path under the shared folder for one run of one job.
+
+    What is written there is deleted when the application ends.
+    """
+    root = f"{shared_dir(spark)}/{spark.sparkContext.applicationId}"
+    files, at = _files(spark, root)
+    if files.mkdirs(at):
+        files.deleteOnExit(at)
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -62,6 +68,28 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage like a checkpoint, but the data is computed once, stored
     columnar, and later scans get column pruning, filter pushdown and a free row count.
     """
-    path = new_work_path(df.sparkSession, name)
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    _made.add(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored._work_path = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete what :func:`materialize` wrote for ``stored`` once nothing reads it any more."""
+    path = getattr(stored, "_work_path", None)
+    if path in _made:
+        files, at = _files(stored.sparkSession, path)
+        files.delete(at, True)
+        _made.discard(path)
+
+
+#: Work folders that this process made and has not deleted yet.
+_made: set[str] = set()
+
+
+def _files(spark: SparkSession, path: str):
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
