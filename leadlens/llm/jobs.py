@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadlens.llm.language import fit_language_model, identify_languages
 from leadlens.llm.near_duplicates import near_duplicates
+from leadlens.llm.packing import pack_documents
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labels of four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return found.withColumn("held_out", held_out).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in sequences of 2048 tokens, each with a checksum of its ids."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(_table(spark, folder, "documents"), vocabulary)
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by runs of four words at a similarity of 0.8 or more."""
     return near_duplicates(_table(spark, folder, "documents"), words=4)
