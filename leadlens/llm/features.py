@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leadlens.llm.text import Block, blocks
 
 #: Buckets of the hashed n-grams; one more stands for what a model skips.
-BUCKETS = 1 << 15
+BUCKETS = 1 << 14
 
 
 def ngram_buckets(block: Block, codes: np.ndarray, sizes: tuple[int, ...]) -> Iterator[np.ndarray]:
@@ -29,7 +29,7 @@ def ngram_buckets(block: Block, codes: np.ndarray, sizes: tuple[int, ...]) -> It
             grams = np.zeros(len(data) - size + 1, np.uint32)
             for k in range(size):
                 grams = (grams << np.uint32(8)) | data[k : k + len(grams)]
-            hashed = ((grams ^ (grams >> np.uint32(15))) * np.uint32(0x9E3779B1 + 2 * size)) >> np.uint32(17)
+            hashed = ((grams ^ (grams >> np.uint32(15))) * np.uint32(0x9E3779B1 + 2 * size)) >> np.uint32(18)
             out[: len(grams)] = np.where(grams > 0, hashed, BUCKETS)
             for k in range(1, size):
                 at = ends - k
@@ -52,9 +52,9 @@ def scores(block: Block, weights: np.ndarray, codes: np.ndarray, sizes: tuple[in
 
 
 def sampled(docs: DataFrame, group: str, rows: int) -> DataFrame:
-    """About ``rows`` rows of ``docs`` (at most twice as many), spread evenly over the values of ``group``.
+    """About ``rows`` rows of ``docs``, spread evenly over the values of ``group``.
 
-    Rows are picked by a hash of all small columns, so a rerun picks the same ones.
+    Rows are picked by a hash of their id, so a rerun picks the same ones.
     """
     counts = {r[0]: r[1] for r in docs.groupBy(group).count().collect()}
     if not counts:
@@ -62,7 +62,7 @@ def sampled(docs: DataFrame, group: str, rows: int) -> DataFrame:
     share = F.lit(0.0)
     for value, count in counts.items():
         share = F.when(F.col(group) == F.lit(value), F.lit(rows / len(counts) / count)).otherwise(share)
-    return docs.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share * 1_000_000).limit(2 * rows)
+    return docs.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share * 1_000_000)
 
 
 def ngram_table(docs: DataFrame, codes: np.ndarray, sizes: tuple[int, ...], label: str) -> tuple[np.ndarray, np.ndarray]:

@@ -7,9 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlens.llm.decontamination import benchmark_hits
 from leadlens.llm.language import fit_language_model, identify_languages
+from leadlens.llm.line_dedup import remove_shared_blocks
 from leadlens.llm.near_duplicates import near_duplicates
+from leadlens.llm.neighbours import nearest_neighbours
 from leadlens.llm.packing import pack_documents
+from leadlens.llm.quality import score_quality
+from leadlens.llm.secrets import KINDS, find_secrets, span_text
+from leadlens.llm.sentence_dedup import repeated_passages
+from leadlens.llm.sharding import interleave_shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +41,43 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by runs of four words at a similarity of 0.8 or more."""
     return near_duplicates(_table(spark, folder, "documents"), words=4)
+
+
+def repeated_sentence_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with passages that occurred before, and their texts without them."""
+    return repeated_passages(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of benchmark items in the documents."""
+    return benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_shared_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the blocks of lines that an earlier one has too."""
+    return remove_shared_blocks(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from heuristic labellers."""
+    return score_quality(_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of equal row counts, each with the same mixture of sources."""
+    dealt = interleave_shards(_table(spark, folder, "documents"), 40)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest of all vectors to each one whose id is divisible by 50."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts and places of known forms, and all spans."""
+    found = find_secrets(_table(spark, folder, "documents"))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind_no"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    known = F.filter("spans", lambda s: s["kind_no"] < KINDS.index("random"))
+    return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"), F.sha2(span_text(known), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"), of_kind("random"))

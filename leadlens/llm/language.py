@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from leadlens.llm.features import BUCKETS, Mapper, batches_of, ngram_table, sampled, scores, softmax
 from leadlens.llm.text import blocks
 
-#: Labelled rows on which a model is fitted (about; at most twice as many).
-SAMPLE_ROWS = 3000
+#: Labelled rows on which a model is fitted, about.
+SAMPLE_ROWS = 2500
 #: Lengths of the subwords, in bytes, and of their embeddings.
 SUBWORDS, DIMENSIONS = (2, 3, 4), 16
 #: Share of the calibration texts that may fall below the rejection threshold.
@@ -106,3 +106,18 @@ def _identifier(model: LanguageModel) -> Mapper:
                 )
 
     return identify
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The documents that are not rejected, with all their columns; see :func:`identify_languages`."""
+    identify = _identifier(model)
+
+    def keep(batches):
+        for batch in batches:
+            for block in blocks(batch, text_col):
+                ids = pa.array(range(len(block)), pa.int64())
+                texts = pa.RecordBatch.from_arrays([ids, block.rows.column(text_col)], ["doc_id", "text"])
+                rejected = pa.concat_arrays([r.column("rejected") for r in identify([texts])])
+                yield block.rows.filter(pc.invert(rejected))
+
+    return docs.mapInArrow(keep, docs.schema)

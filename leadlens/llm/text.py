@@ -170,3 +170,10 @@ def shingle_sets(block: Block, size: int) -> list[np.ndarray]:
 def group_bounds(keys: np.ndarray) -> np.ndarray:
     """Where runs of equal values of a sorted array begin, with its length at the end."""
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]]) if len(keys) else np.zeros(1, int)
+
+
+def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each range of word hashes; ranges may overlap."""
+    up, down = _POWERS.to(len(hashes) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64) * np.uint64(_BASE))
