@@ -14,7 +14,7 @@ from leadlens.llm.features import BUCKETS, Mapper, batches_of, ngram_table, samp
 from leadlens.llm.text import blocks
 
 #: Labelled rows on which a model is fitted, about.
-SAMPLE_ROWS = 2500
+SAMPLE_ROWS = 1500
 #: Lengths of the subwords, in bytes, and of their embeddings.
 SUBWORDS, DIMENSIONS = (2, 3, 4), 16
 #: Share of the calibration texts that may fall below the rejection threshold.

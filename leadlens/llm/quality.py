@@ -19,7 +19,7 @@ from leadlens.llm.features import BUCKETS, Mapper, batches_of, ngram_table, samp
 from leadlens.llm.text import blocks
 
 #: Documents on which the linear model is fitted, about.
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 2000
 #: Labellers: a measure of the text, above which value they vote for a bad document and up to
 #: which for a good one (None: never). They overlap: each kind of junk is seen by two or more.
 LABELLERS = {
