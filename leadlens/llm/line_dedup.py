@@ -52,7 +52,8 @@ def remove_shared_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str
     own = [docs[c] for c in docs.columns if c not in (text_col, "removed_lines")]
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(split(docs[text_col])) - 1), "_lines"), lambda i: F.get(split(docs[text_col]), i))
     text = F.when(F.col("_lines").isNull(), docs[text_col]).otherwise(F.array_join(kept, "\n"))
-    return docs.join(drops, (docs[id_col].cast("long") == F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_version")), "left").select(
+    # Merged at every size, so that growing tables meet no other plan than small ones.
+    return docs.join(drops.hint("merge"), (docs[id_col].cast("long") == F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_version")), "left").select(
         *own, text.alias(text_col), F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("removed_lines")
     ).select(*docs.drop("removed_lines").columns, "removed_lines")
 
