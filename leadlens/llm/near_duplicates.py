@@ -215,7 +215,7 @@ def _confirmed(texts: DataFrame, members: DataFrame, words: int, percent: int) -
             out.append(np.stack([ids[low:high], ids[low:high][roots]])[:, roots != np.arange(high - low)])
         return pd.DataFrame(np.concatenate(out, axis=1).T, columns=["a", "b"])
 
-    return texts.join(placed, "doc_id").groupBy("task").applyInPandas(lambda rows: confirm(rows), "a long, b long")
+    return texts.join(placed.hint("merge"), "doc_id").groupBy("task").applyInPandas(lambda rows: confirm(rows), "a long, b long")
 
 
 def _overlap(sets: list[np.ndarray], percent: int) -> Callable[[int], np.ndarray]:

@@ -40,7 +40,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .groupBy("doc_id", "version")
         .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
     )
-    return texts.join(repeats, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).select("doc_id", "text", "removed").mapInArrow(_cut, "doc_id long, text string, removed array<struct<start:int,end:int>>")
+    return texts.join(repeats.hint("merge"), ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).select("doc_id", "text", "removed").mapInArrow(_cut, "doc_id long, text string, removed array<struct<start:int,end:int>>")
 
 
 def _spans(span_words: int, sentence_words: int) -> Mapper:
