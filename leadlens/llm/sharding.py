@@ -18,7 +18,8 @@ def interleave_shards(docs: DataFrame, shards: int, seed: int = 0, id_col: str =
 
     The rows of each source are shuffled by a seeded hash and ranked. Sorted by their rank as
     a fraction of the source, rows of all sources interleave in proportion; equal cuts of
-    that order are the shards, so each holds its share of every source to within two rows.
+    that order are the shards, so each holds its share of every source to within two rows
+    (a few more where many small sources vary from shard to shard).
     Returns one row per row of ``docs``: ``doc_id``, ``source``, ``size`` (UTF-8 bytes and 16;
     null text: 16), ``text_crc32`` (null text: 0), ``shard`` and ``slot`` (place in the
     shard, from 0). Rows with a null source are a source of their own; null ids and repeated
