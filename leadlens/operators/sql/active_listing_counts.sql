@@ -1 +1,2 @@
-SELECT metric_date, region, property_type, CAST(active_listing_count AS BIGINT) AS active_listing_count FROM active_cells
+SELECT day AS metric_date, region, property_type, count(DISTINCT listing_id) AS active_listing_count
+FROM market_events WHERE listing_id IS NOT NULL GROUP BY day, region, property_type

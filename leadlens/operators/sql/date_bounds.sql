@@ -1 +1 @@
-SELECT * FROM metric_bounds
+SELECT * FROM calendar_ends

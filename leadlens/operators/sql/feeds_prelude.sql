@@ -1,6 +1,6 @@
 -- Shared definitions of the staged feeds, current listings, the metric calendar
--- and the daily mart, written from their definitions (range join to the
--- calendar, count distinct) for DuckDB over the landed tables. Query files
+-- and the daily mart, which counts the listings and leads in one list of market
+-- events, for DuckDB over the landed tables. Query files
 -- continue this WITH list.
 space_separators AS (
     -- Unicode space separators (category Zs)
@@ -97,48 +97,42 @@ current_listings AS (
     SELECT DISTINCT listing_id, property_type, city, region, price, created_at, updated_at, agent_id, feed_date
     FROM latest_listing_rows
 ),
-metric_bounds AS (
-    SELECT
-        least((SELECT min(created_at) FROM current_listings), (SELECT min(contact_date) FROM staged_contacts)) AS min_metric_date,
-        greatest((SELECT max(updated_at) FROM current_listings), (SELECT max(contact_date) FROM staged_contacts)) AS max_metric_date
-),
-metric_dates AS (
-    SELECT CAST(d AS DATE) AS metric_date
-    FROM metric_bounds, generate_series(min_metric_date, max_metric_date, INTERVAL 1 DAY) AS t(d)
-    WHERE min_metric_date <= max_metric_date
-),
-listing_days AS (
-    SELECT DISTINCT d.metric_date, l.listing_id, l.property_type, l.region
-    FROM metric_dates d
-    JOIN current_listings l
-      ON l.created_at <= d.metric_date AND d.metric_date <= l.updated_at + 30
-),
-active_cells AS (
-    SELECT metric_date, region, property_type, count(DISTINCT listing_id) AS active_listing_count
-    FROM listing_days
-    GROUP BY ALL
+calendar_ends AS (
+    SELECT min(opens) AS min_metric_date, max(closes) AS max_metric_date
+    FROM (
+        SELECT created_at AS opens, updated_at AS closes FROM current_listings
+        UNION ALL
+        SELECT contact_date, contact_date FROM staged_contacts
+    )
+),
+market_events AS (
+    -- Everything that happens in the market: a row for each day that a listing is active
+    -- (listing_id set), and a row for each lead on a known listing (contact_id set).
+    SELECT CAST(unnest(generate_series(created_at, least(updated_at + 30, max_metric_date), INTERVAL 1 DAY)) AS DATE) AS day,
+        listing_id, CAST(NULL AS VARCHAR) AS contact_id, region, city, property_type, agent_id
+    FROM current_listings, calendar_ends
+    WHERE created_at IS NOT NULL AND updated_at IS NOT NULL
+    UNION ALL
+    SELECT c.contact_date, NULL, c.contact_id, l.region, l.city, l.property_type, l.agent_id
+    FROM staged_contacts c JOIN current_listings l USING (listing_id)
 ),
 attributed_leads AS (
     SELECT c.contact_id, c.listing_id, c.contact_date, l.region, l.property_type
     FROM staged_contacts c
     JOIN current_listings l ON c.listing_id = l.listing_id
 ),
-lead_cells AS (
-    SELECT contact_date AS metric_date, region, property_type, count(DISTINCT contact_id) AS leads_count
-    FROM attributed_leads
-    WHERE contact_id IS NOT NULL AND contact_date IS NOT NULL
-    GROUP BY ALL
+market_cells AS (
+    SELECT day AS metric_date, region, property_type, count(DISTINCT listing_id) AS active_listing_count,
+        -- Leads meet a cell by equal values, and NULL equals nothing.
+        CASE WHEN region IS NULL OR property_type IS NULL THEN 0 ELSE count(DISTINCT contact_id) END AS leads_count
+    FROM market_events
+    GROUP BY day, region, property_type
+    HAVING count(listing_id) > 0
 ),
 leads_mart AS (
-    SELECT
-        a.metric_date, a.region, a.property_type,
-        CAST(a.active_listing_count AS BIGINT) AS active_listing_count,
-        CAST(coalesce(l.leads_count, 0) AS BIGINT) AS leads_count,
-        ((20000 * coalesce(l.leads_count, 0) + a.active_listing_count) // (2 * a.active_listing_count)) / 10000.0
-            AS leads_per_active_listing
-    FROM active_cells a
-    LEFT JOIN lead_cells l
-      ON a.metric_date = l.metric_date AND a.region = l.region AND a.property_type = l.property_type
+    SELECT metric_date, region, property_type, active_listing_count, leads_count,
+        ((20000 * leads_count + active_listing_count) // (2 * active_listing_count)) / 10000.0 AS leads_per_active_listing
+    FROM market_cells
 ),
 file_line_stats AS (
     SELECT file_id, count(*) AS lines,

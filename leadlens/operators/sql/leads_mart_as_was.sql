@@ -33,29 +33,25 @@ listing_history AS (
       ON c.listing_id = h.listing_id AND h.valid_from <= c.contact_timestamp
      AND (h.valid_to IS NULL OR c.contact_timestamp < h.valid_to)
 )
-, as_was_days AS (
-    SELECT DISTINCT d.metric_date, h.listing_id, h.region, h.property_type
-    FROM metric_dates d
-    JOIN listing_history h
-      ON h.valid_from <= CAST(d.metric_date AS TIMESTAMP)
-     AND (h.valid_to IS NULL OR CAST(d.metric_date AS TIMESTAMP) < h.valid_to)
-     AND h.created_at <= d.metric_date AND d.metric_date <= h.updated_at + 30
+, as_was_events AS (
+    -- A version counts on the days that its listing was active and the version held.
+    SELECT CAST(unnest(generate_series(
+            greatest(h.created_at, CAST(h.valid_from AS DATE), e.min_metric_date),
+            least(h.updated_at + 30, CAST(h.valid_to AS DATE) - 1, e.max_metric_date), INTERVAL 1 DAY)) AS DATE) AS day,
+        h.listing_id, CAST(NULL AS VARCHAR) AS contact_id, h.region, h.property_type
+    FROM listing_history h, calendar_ends e
+    WHERE h.created_at IS NOT NULL AND h.updated_at IS NOT NULL
+    UNION ALL
+    SELECT CAST(contact_timestamp AS DATE), NULL, contact_id, region, property_type
+    FROM leads_as_was WHERE valid_from IS NOT NULL
 ),
-as_was_active AS (
-    SELECT metric_date, region, property_type, count(DISTINCT listing_id) AS active_listing_count
-    FROM as_was_days GROUP BY ALL
-),
-as_was_leads AS (
-    SELECT CAST(contact_timestamp AS DATE) AS metric_date, region, property_type, count(DISTINCT contact_id) AS leads_count
-    FROM leads_as_was
-    WHERE valid_from IS NOT NULL AND contact_id IS NOT NULL AND contact_timestamp IS NOT NULL
-    GROUP BY ALL
+cells AS (
+    SELECT day AS metric_date, region, property_type, count(DISTINCT listing_id) AS active_listing_count,
+        CASE WHEN region IS NULL OR property_type IS NULL THEN 0 ELSE count(DISTINCT contact_id) END AS leads_count
+    FROM as_was_events
+    GROUP BY day, region, property_type
+    HAVING count(listing_id) > 0
 )
-SELECT a.metric_date, a.region, a.property_type,
-    CAST(a.active_listing_count AS BIGINT) AS active_listing_count,
-    CAST(coalesce(l.leads_count, 0) AS BIGINT) AS leads_count,
-    ((20000 * coalesce(l.leads_count, 0) + a.active_listing_count) // (2 * a.active_listing_count)) / 10000.0
-        AS leads_per_active_listing
-FROM as_was_active a
-LEFT JOIN as_was_leads l
-  ON a.metric_date = l.metric_date AND a.region = l.region AND a.property_type = l.property_type
+SELECT metric_date, region, property_type, active_listing_count, leads_count,
+    ((20000 * leads_count + active_listing_count) // (2 * active_listing_count)) / 10000.0 AS leads_per_active_listing
+FROM cells

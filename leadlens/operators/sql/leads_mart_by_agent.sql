@@ -1,23 +1,11 @@
-, agent_days AS (
-    SELECT DISTINCT d.metric_date, l.listing_id, l.agent_id
-    FROM metric_dates d
-    JOIN current_listings l ON l.created_at <= d.metric_date AND d.metric_date <= l.updated_at + 30
-),
-agent_active AS (
-    SELECT metric_date, agent_id, count(DISTINCT listing_id) AS active_listing_count
-    FROM agent_days GROUP BY ALL
-),
-agent_leads AS (
-    SELECT c.contact_date AS metric_date, l.agent_id, count(DISTINCT c.contact_id) AS leads_count
-    FROM staged_contacts c JOIN current_listings l ON c.listing_id = l.listing_id
-    WHERE c.contact_id IS NOT NULL AND c.contact_date IS NOT NULL
-    GROUP BY ALL
+, cells AS (
+    SELECT day AS metric_date, agent_id, count(DISTINCT listing_id) AS active_listing_count,
+        -- Leads meet a cell by equal values, and NULL equals nothing.
+        CASE WHEN agent_id IS NULL THEN 0 ELSE count(DISTINCT contact_id) END AS leads_count
+    FROM market_events
+    GROUP BY day, agent_id
+    HAVING count(listing_id) > 0
 )
-SELECT
-    a.metric_date, a.agent_id,
-    CAST(a.active_listing_count AS BIGINT) AS active_listing_count,
-    CAST(coalesce(l.leads_count, 0) AS BIGINT) AS leads_count,
-    ((20000 * coalesce(l.leads_count, 0) + a.active_listing_count) // (2 * a.active_listing_count)) / 10000.0
-        AS leads_per_active_listing
-FROM agent_active a
-LEFT JOIN agent_leads l ON a.metric_date = l.metric_date AND a.agent_id = l.agent_id
+SELECT metric_date, agent_id, active_listing_count, leads_count,
+    ((20000 * leads_count + active_listing_count) // (2 * active_listing_count)) / 10000.0 AS leads_per_active_listing
+FROM cells

@@ -1,23 +1,11 @@
-, city_days AS (
-    SELECT DISTINCT d.metric_date, l.listing_id, l.city, l.property_type
-    FROM metric_dates d
-    JOIN current_listings l ON l.created_at <= d.metric_date AND d.metric_date <= l.updated_at + 30
-),
-city_active AS (
-    SELECT metric_date, city, property_type, count(DISTINCT listing_id) AS active_listing_count
-    FROM city_days GROUP BY ALL
-),
-city_leads AS (
-    SELECT c.contact_date AS metric_date, l.city, l.property_type, count(DISTINCT c.contact_id) AS leads_count
-    FROM staged_contacts c JOIN current_listings l ON c.listing_id = l.listing_id
-    WHERE c.contact_id IS NOT NULL AND c.contact_date IS NOT NULL
-    GROUP BY ALL
+, cells AS (
+    SELECT day AS metric_date, city, property_type, count(DISTINCT listing_id) AS active_listing_count,
+        -- Leads meet a cell by equal values, and NULL equals nothing.
+        CASE WHEN city IS NULL OR property_type IS NULL THEN 0 ELSE count(DISTINCT contact_id) END AS leads_count
+    FROM market_events
+    GROUP BY day, city, property_type
+    HAVING count(listing_id) > 0
 )
-SELECT
-    a.metric_date, a.city, a.property_type,
-    CAST(a.active_listing_count AS BIGINT) AS active_listing_count,
-    CAST(coalesce(l.leads_count, 0) AS BIGINT) AS leads_count,
-    ((20000 * coalesce(l.leads_count, 0) + a.active_listing_count) // (2 * a.active_listing_count)) / 10000.0
-        AS leads_per_active_listing
-FROM city_active a
-LEFT JOIN city_leads l ON a.metric_date = l.metric_date AND a.city = l.city AND a.property_type = l.property_type
+SELECT metric_date, city, property_type, active_listing_count, leads_count,
+    ((20000 * leads_count + active_listing_count) // (2 * active_listing_count)) / 10000.0 AS leads_per_active_listing
+FROM cells

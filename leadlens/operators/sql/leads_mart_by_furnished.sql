@@ -1,29 +1,23 @@
-, current_furnished AS (
-    SELECT DISTINCT listing_id, property_type, city, region, price, created_at, updated_at, agent_id, furnished, feed_date
-    FROM latest_listing_rows
+, furnished_now AS (
+    SELECT DISTINCT listing_id, region, property_type, created_at, updated_at, furnished FROM latest_listing_rows
 ),
-furnished_days AS (
-    SELECT DISTINCT d.metric_date, l.listing_id, l.region, l.property_type, l.furnished
-    FROM metric_dates d
-    JOIN current_furnished l ON l.created_at <= d.metric_date AND d.metric_date <= l.updated_at + 30
+furnished_events AS (
+    SELECT CAST(unnest(generate_series(created_at, least(updated_at + 30, max_metric_date), INTERVAL 1 DAY)) AS DATE) AS day,
+        listing_id, CAST(NULL AS VARCHAR) AS contact_id, region, property_type, furnished
+    FROM furnished_now, calendar_ends
+    WHERE created_at IS NOT NULL AND updated_at IS NOT NULL
+    UNION ALL
+    SELECT c.contact_date, NULL, c.contact_id, l.region, l.property_type, l.furnished
+    FROM staged_contacts c JOIN furnished_now l USING (listing_id)
 ),
-furnished_active AS (
-    SELECT metric_date, region, property_type, furnished, count(DISTINCT listing_id) AS active_listing_count
-    FROM furnished_days GROUP BY ALL
-),
-furnished_leads AS (
-    SELECT c.contact_date AS metric_date, l.region, l.property_type, l.furnished, count(DISTINCT c.contact_id) AS leads_count
-    FROM staged_contacts c JOIN current_furnished l ON c.listing_id = l.listing_id
-    WHERE c.contact_id IS NOT NULL AND c.contact_date IS NOT NULL
-    GROUP BY ALL
+cells AS (
+    SELECT day AS metric_date, region, property_type, furnished, count(DISTINCT listing_id) AS active_listing_count,
+        -- Leads meet a cell by equal values, and NULL equals nothing.
+        CASE WHEN region IS NULL OR property_type IS NULL OR furnished IS NULL THEN 0 ELSE count(DISTINCT contact_id) END AS leads_count
+    FROM furnished_events
+    GROUP BY day, region, property_type, furnished
+    HAVING count(listing_id) > 0
 )
-SELECT
-    a.metric_date, a.region, a.property_type, a.furnished,
-    CAST(a.active_listing_count AS BIGINT) AS active_listing_count,
-    CAST(coalesce(l.leads_count, 0) AS BIGINT) AS leads_count,
-    ((20000 * coalesce(l.leads_count, 0) + a.active_listing_count) // (2 * a.active_listing_count)) / 10000.0
-        AS leads_per_active_listing
-FROM furnished_active a
-LEFT JOIN furnished_leads l
-  ON a.metric_date = l.metric_date AND a.region = l.region AND a.property_type = l.property_type
- AND a.furnished = l.furnished
+SELECT metric_date, region, property_type, furnished, active_listing_count, leads_count,
+    ((20000 * leads_count + active_listing_count) // (2 * active_listing_count)) / 10000.0 AS leads_per_active_listing
+FROM cells

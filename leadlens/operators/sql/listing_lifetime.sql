@@ -1,6 +1,6 @@
 , lifetime_days AS (
-    SELECT listing_id, region, property_type, count(DISTINCT metric_date) AS active_days
-    FROM listing_days GROUP BY ALL
+    SELECT listing_id, region, property_type, count(DISTINCT day) AS active_days
+    FROM market_events WHERE listing_id IS NOT NULL GROUP BY listing_id, region, property_type
 ),
 lifetime_leads AS (
     SELECT listing_id, count(DISTINCT contact_id) AS leads
