@@ -116,8 +116,9 @@ def utc_date(c: Column | str) -> Column:
 def coerce_number(c: Column | str) -> Column:
     """Lenient number parse for imported files: a number becomes its value, anything else NULL.
 
-    ``NaN`` and infinities count as not a number.
+    A number is decimal digits with an optional sign, point and exponent, within the range of
+    a double; names like ``NaN`` and suffixes like ``3d`` are none.
     """
     t = F.trim(_col(c).cast("string"))
-    v = t.try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    v = F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), t.try_cast("double"))
+    return F.when(F.abs(v) != F.lit(float("inf")), v)

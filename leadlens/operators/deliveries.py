@@ -153,6 +153,30 @@ def check_manifest(files: DataFrame, controls: DataFrame, line_stats: DataFrame)
     )
 
 
+def check_time_zones(files: DataFrame, controls: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per delivery: the time zone its latest control states against the one its sender declared.
+
+    Of controls that landed last together, the first zone in byte order counts. Names are
+    trimmed, empty ones are NULL, and a delivery passes only if both are known and equal.
+    """
+    zone = F.when(F.trim("time_zone") != "", F.trim("time_zone"))
+    latest = F.struct((-F.unix_micros(F.col("landed_at").cast("timestamp"))).alias("age"), zone.isNull().alias("unknown"), zone.alias("zone"))
+    stated = (
+        controls.withColumn("folder_date", control_folder_date(F.col("control_path")))
+        .groupBy(*DELIVERY_KEY)
+        .agg(F.min(latest).alias("latest"))
+        .select(*DELIVERY_KEY, F.col("latest.zone").alias("control_zone"))
+    )
+    declared = sources.select("source_code", zone.alias("declared_zone"))
+    return (
+        files.select(*DELIVERY_KEY)
+        .distinct()
+        .join(stated, list(DELIVERY_KEY), "left")
+        .join(declared, "source_code", "left")
+        .select(*DELIVERY_KEY, "control_zone", "declared_zone", F.coalesce(F.col("control_zone") == F.col("declared_zone"), F.lit(False)).alias("passed"))
+    )
+
+
 def sender_calendar(dated: DataFrame) -> DataFrame:
     """Every day from the first to the last ``data_date`` of each (feed, source_code)."""
     span = dated.groupBy("feed", "source_code").agg(F.min("data_date").alias("lo"), F.max("data_date").alias("hi"))

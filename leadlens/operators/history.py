@@ -28,6 +28,12 @@ TRACKED_COLUMNS = ("property_type", "city", "region", "price", "updated_at")
 HISTORY_COLUMNS = (*STAGED_LISTING_COLUMNS, "valid_from", "valid_to")
 
 
+def run_rows(staged: DataFrame, run_col: str = "feed_date") -> DataFrame:
+    """The distinct listing rows of each run (a value of ``run_col``, as ``run_date``) that have an id."""
+    keyed = staged.where(F.col("listing_id").isNotNull() & (F.col("listing_id") != ""))
+    return keyed.select(*STAGED_LISTING_COLUMNS, F.col(run_col).alias("run_date")).distinct()
+
+
 def run_sources(staged: DataFrame, run_col: str = "feed_date") -> tuple[DataFrame, DataFrame]:
     """Split staged listing rows into accepted run rows and conflicting keys.
 
@@ -36,8 +42,7 @@ def run_sources(staged: DataFrame, run_col: str = "feed_date") -> tuple[DataFram
     in that run. Returns ``(accepted, conflicts)``: accepted has the eight listing
     columns plus ``run_date``; conflicts has (listing_id, run_date, rows).
     """
-    keyed = staged.where(F.col("listing_id").isNotNull() & (F.col("listing_id") != ""))
-    rows = keyed.select(*STAGED_LISTING_COLUMNS, F.col(run_col).alias("run_date")).distinct()
+    rows = run_rows(staged, run_col)
     per_run = Window.partitionBy("listing_id", "run_date")
     counted = rows.withColumn("_rows", F.count(F.lit(1)).over(per_run))
     accepted = counted.where(F.col("_rows") == 1).drop("_rows")
@@ -119,7 +124,7 @@ def as_of_join(
 
     A version matches when ``valid_from <= ts`` and (``valid_to`` is NULL or
     ``ts < valid_to``). Instead of pairing every event of a listing with every version
-    of it, versions are copied into the calendar months they cover and the join key is
+    of it, versions are copied into the months with events that they cover and the join key is
     (listing_id, month): an event meets only the one or two versions of its month, and
     the events of a featured listing spread over its months. Open versions are cut
     at ``horizon`` (the latest event time). Events that match nothing keep NULLs.
@@ -127,19 +132,15 @@ def as_of_join(
     month = F.trunc
     if horizon is None:
         return events.select("*", *[F.lit(None).cast(history.schema[a].dataType).alias(f"v_{a}") for a in attrs])
+    # Versions are copied only into months with events: one wrong date far ahead adds one month.
+    months = [r[0] for r in events.select(month(F.to_date(ts_col), "month")).distinct().collect() if r[0] is not None]
     end = F.coalesce(F.col("valid_to"), F.lit(horizon).cast("timestamp_ntz"))
     covered = history.where(F.col("valid_from") <= F.lit(horizon).cast("timestamp_ntz")).select(
         F.col("listing_id").alias("_v_listing_id"),
         F.col("valid_from").alias("_v_from"),
         F.col("valid_to").alias("_v_to"),
         *[F.col(a).alias(f"v_{a}") for a in attrs],
-        F.explode(
-            F.sequence(
-                month(F.to_date("valid_from"), "month"),
-                month(F.to_date(end), "month"),
-                F.expr("INTERVAL 1 MONTH"),
-            )
-        ).alias("_v_month"),
+        F.explode(F.filter(F.lit(months).cast("array<date>"), lambda m: m.between(month(F.to_date("valid_from"), "month"), month(F.to_date(end), "month")))).alias("_v_month"),
     )
     ts = F.col(ts_col)
     cond = (

@@ -51,7 +51,8 @@ def approx_lead_counts(
     """Estimated distinct leads per (contact_date, dims) with HyperLogLog sketches.
 
     The same cells as :func:`lead_counts`. Sketches merge map-side, so there is no
-    shuffle keyed by contact id and a hot cell costs one fixed-size sketch.
+    shuffle keyed by contact id and a hot cell costs one fixed-size sketch. They hold a hash
+    of the id, because a sketch of text leaves out the empty one.
     """
     leads = contacts.where(F.col("contact_id").isNotNull() & F.col("contact_date").isNotNull()).select(
         "contact_id", "listing_id", "contact_date"
@@ -60,7 +61,7 @@ def approx_lead_counts(
     return (
         salted_join(leads, segments, "listing_id", spread_by="contact_id")
         .groupBy(F.col("contact_date").alias("metric_date"), *dims)
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("contact_id", lg_config_k)).cast("double").alias("approx_leads"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("contact_id"), lg_config_k)).cast("double").alias("approx_leads"))
     )
 
 

@@ -1,11 +1,12 @@
 """Stored type-2 listing history: replay, resume and as-was jobs.
 
-The history lives under one root with three published tables:
+The history is one published table under ``ROOT/history`` with three kinds of rows:
 
-* ``history``: every version so far (a new table version per stored step),
-* ``runs``: the run dates already applied, which makes replays resumable and
-  repeated runs no-ops,
+* ``row``: every distinct listing row of every run, the source of all else,
+* ``version``: the history of versions that follows from them,
 * ``skipped``: keys skipped in a run because their rows disagreed.
+
+All three are committed together, so a stopped step leaves no trace and can be repeated.
 """
 
 from __future__ import annotations
@@ -14,12 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators import history as hist
-from leadlens.operators.staging import stage_listings
-from leadlens.sources.store import publish_table, read_published
+from leadlens.operators.staging import STAGED_LISTING_COLUMNS, stage_listings
+from leadlens.session import discard, materialize
+from leadlens.sources.store import publish_table, published_versions, read_published
+
+ROW_COLUMNS = (*STAGED_LISTING_COLUMNS, "run_date")
+SKIPPED_COLUMNS = ("listing_id", "run_date", "rows")
+
+
+def _stored(spark: SparkSession, root: str, kind: str, columns: tuple[str, ...]) -> DataFrame | None:
+    stored = read_published(spark, f"{root}/history")
+    return None if stored is None else stored.where(F.col("kind") == kind).select(*columns)
 
 
 def stored_history(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_published(spark, f"{root}/history")
+    """All versions so far, or None before the first run."""
+    return _stored(spark, root, "version", hist.HISTORY_COLUMNS)
+
+
+def skipped_keys(spark: SparkSession, root: str) -> DataFrame | None:
+    """Keys skipped for conflicting rows: (listing_id, run_date, rows)."""
+    return _stored(spark, root, "skipped", SKIPPED_COLUMNS)
 
 
 def snapshot_step(
@@ -30,53 +46,49 @@ def snapshot_step(
     staged: DataFrame | None = None,
     max_runs: int | None = None,
 ) -> DataFrame:
-    """Apply every run not yet stored (or the next ``max_runs``), in run order, and store a new version.
+    """Take in every listing row not yet stored (or those of the next ``max_runs`` runs) and store a new version.
 
     ``raw_listings`` are landed listing lines (or ``staged`` rows carrying ``run_col``).
-    Runs already recorded under ``root`` are skipped, so a stopped replay resumes after
-    its last stored run and a repeated run changes nothing. Returns the stored history.
+    Rows may come in any order and in any number of steps: the history of each listing that
+    gets a new row is derived again from all of its rows, so further rows of a stored run and
+    late rows of an earlier one end up as if all had been there at once. Repeating rows
+    changes nothing. Returns the stored history.
     """
     staged = staged if staged is not None else stage_listings(raw_listings)
-    accepted, conflicts = hist.run_sources(staged, run_col)
-    done = read_published(spark, f"{root}/runs")
-    prior = stored_history(spark, root)
-    last = done.agg(F.max("run_date").alias("d")).first()["d"] if done is not None else None
-    if last is not None:
-        accepted = accepted.where(F.col("run_date") > F.lit(last))
-        conflicts = conflicts.where(F.col("run_date") > F.lit(last))
-    new_runs = staged.select(F.col(run_col).alias("run_date")).distinct()
-    if last is not None:
-        new_runs = new_runs.where(F.col("run_date") > F.lit(last))
+    rows = hist.run_rows(staged, run_col)
+    known = _stored(spark, root, "row", ROW_COLUMNS)
+    if known is not None:
+        rows = rows.subtract(known)
     if max_runs is not None:
-        until = new_runs.orderBy("run_date").limit(max_runs).agg(F.max("run_date").alias("d")).first()["d"]
-        if until is not None:
-            accepted = accepted.where(F.col("run_date") <= F.lit(until))
-            conflicts = conflicts.where(F.col("run_date") <= F.lit(until))
-            new_runs = new_runs.where(F.col("run_date") <= F.lit(until))
-    if new_runs.isEmpty() and prior is not None:
-        return prior
-    after = None
-    history = hist.snapshot_history(accepted, prior, after)
-    publish_table(history, f"{root}/history")
-    skipped_so_far = read_published(spark, f"{root}/skipped")
-    skipped = conflicts if skipped_so_far is None else skipped_so_far.unionByName(conflicts)
-    publish_table(skipped, f"{root}/skipped")
-    runs = new_runs if done is None else done.unionByName(new_runs)
-    publish_table(runs, f"{root}/runs")
+        until = rows.select("run_date").distinct().orderBy("run_date").limit(max_runs).agg(F.max("run_date").alias("d")).first()["d"]
+        rows = rows.where(F.col("run_date") <= F.lit(until))
+    fresh = materialize(rows, "new-runs")
+    if known is not None and fresh.isEmpty():
+        discard(fresh)
+        return stored_history(spark, root)
+    touched = fresh.select("listing_id").distinct()
+    everything = fresh if known is None else known.unionByName(fresh)
+    accepted, conflicts = hist.run_sources(everything.join(touched, "listing_id", "left_semi"), "run_date")
+    parts = {"row": everything, "version": hist.snapshot_history(accepted), "skipped": conflicts}
+    if known is not None:
+        for kind, before in (("version", stored_history(spark, root)), ("skipped", skipped_keys(spark, root))):
+            parts[kind] = parts[kind].unionByName(before.join(touched, "listing_id", "left_anti"))
+    state = None
+    for kind, part in parts.items():
+        part = part.withColumn("kind", F.lit(kind))
+        state = part if state is None else state.unionByName(part, allowMissingColumns=True)
+    publish_table(state, f"{root}/history")
+    discard(fresh)
     return stored_history(spark, root)
 
 
 def replay_history(spark: SparkSession, raw_listings: DataFrame, root: str, runs_per_step: int = 1) -> DataFrame:
-    """Replay all runs, storing a new history version after every ``runs_per_step`` runs."""
+    """Replay all runs, storing a new history version after every ``runs_per_step`` runs.
+
+    A stopped replay goes on after its last stored version.
+    """
     while True:
-        done = read_published(spark, f"{root}/runs")
-        before = done.count() if done is not None else 0
+        before = published_versions(spark, f"{root}/history")
         history = snapshot_step(spark, raw_listings, root, max_runs=runs_per_step)
-        after = read_published(spark, f"{root}/runs")
-        if after is None or after.count() == before:
+        if published_versions(spark, f"{root}/history") == before:
             return history
-
-
-def skipped_keys(spark: SparkSession, root: str) -> DataFrame | None:
-    """Keys skipped for conflicting rows: (listing_id, run_date, rows)."""
-    return read_published(spark, f"{root}/skipped")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlens.operators import activity, leads, listings, mart, quality, reports, staging
 from leadlens.session import materialize
@@ -100,21 +101,26 @@ def active_listings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, hi = activity.date_bounds_values(cur, staged_contacts_of(spark, tables_dir))
     bridge = activity.active_listings_by_day(cur, hi)
     path = new_work_path(spark, "listing-days")
-    bridge.withColumn("month", month_key("metric_date")).write.partitionBy("month").parquet(path)
-    return read_partitioned(spark, path).select(*bridge.columns)
+    stored = bridge.withColumn("month", month_key("metric_date")).repartition("month", F.pmod(F.xxhash64("listing_id"), F.lit(BRIDGE_FILES_PER_MONTH)))
+    stored.write.partitionBy("month").parquet(path)
+    return read_partitioned(spark, path, stored.schema).select(*bridge.columns)
+
+
+# Files that a month of the listing-day bridge is written to, at most.
+BRIDGE_FILES_PER_MONTH = 16
 
 
 def active_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct active listings per day, region and property type."""
     cur = stored_listings_of(spark, tables_dir)
-    _, hi = activity.date_bounds_values(cur, stored_contacts_of(spark, tables_dir))
+    _, hi = activity.date_bounds_values(cur, staged_contacts_of(spark, tables_dir))
     return activity.active_listing_counts(cur, hi)
 
 
 def approx_active_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct active listings per day, region and property type."""
     cur = stored_listings_of(spark, tables_dir)
-    _, hi = activity.date_bounds_values(cur, stored_contacts_of(spark, tables_dir))
+    _, hi = activity.date_bounds_values(cur, staged_contacts_of(spark, tables_dir))
     return mart.approx_active_listing_counts(cur, hi)
 
 
@@ -471,6 +477,15 @@ def check_delivery_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.check_delivery_sla(tables.delivery_files(spark, tables_dir), tables.feed_sources(spark, tables_dir))
 
 
+def check_time_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: whether its control states the time zone that its sender declared."""
+    from leadlens.operators import deliveries
+
+    return deliveries.check_time_zones(
+        tables.delivery_files(spark, tables_dir), tables.delivery_controls(spark, tables_dir), tables.feed_sources(spark, tables_dir)
+    )
+
+
 def gate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: admitted or quarantined, with the failing checks as reasons."""
     from leadlens.operators import deliveries

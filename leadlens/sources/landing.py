@@ -22,11 +22,8 @@ from pyspark.sql import types as T
 from leadlens.functions.parse import parse_iso_date
 from leadlens.sources.tables import CONTACT_COLUMNS, LISTING_COLUMNS, LISTING_OPTIONAL_COLUMNS
 
-# Widest header a delivered file may have; further columns are ignored.
-MAX_COLUMNS = 64
-POSITIONAL_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
 FEED_COLUMNS = {"listings": LISTING_COLUMNS, "contacts": CONTACT_COLUMNS}
-# Columns some senders add; kept in raw tables so they can be promoted later.
+# Columns that some senders add and raw tables always have, so that they can be promoted later.
 OPTIONAL_COLUMNS = {"listings": LISTING_OPTIONAL_COLUMNS, "contacts": ()}
 # Reader settings: doubled quotes, text kept exactly (no trimming), one record per line.
 CSV_READ_OPTIONS = {
@@ -80,12 +77,13 @@ def header_names(header: Column) -> Column:
     return F.transform(F.split(header, ","), lambda x: F.lower(F.trim(x)))
 
 
-def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Data lines of the given CSV files as positional text columns plus relative ``file_path``."""
+def read_lines(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    """Data lines of the given CSV files as ``width`` positional text columns plus relative ``file_path``."""
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     if not paths:
-        return spark.createDataFrame([], T.StructType(POSITIONAL_SCHEMA.fields + [T.StructField("file_path", T.StringType())]))
+        return spark.createDataFrame([], schema.add("file_path", T.StringType()))
     return (
-        spark.read.schema(POSITIONAL_SCHEMA)
+        spark.read.schema(schema)
         .options(**CSV_READ_OPTIONS)
         .csv(paths)
         .withColumn("file_path", relative_path(F.col("_metadata.file_path")))
@@ -94,7 +92,7 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def bind_by_header(lines: DataFrame, headers: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Pick ``columns`` from positional lines by their file's header names; absent columns are NULL."""
-    values = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
+    values = F.array(*[c for c in lines.columns if c.startswith("_c")])
     named = lines.join(headers.select("file_path", header_names(F.col("header")).alias("_names")), "file_path", "inner")
 
     def pick(name: str) -> Column:
@@ -117,15 +115,22 @@ def load_feed(
 
     ``paths`` limits the load to some files (e.g. those not loaded yet); ``headers``
     (file_path, header) skips reading first lines when a registry already has them.
-    ``keep_optional`` also keeps the feed's optional columns (NULL where a file lacks them).
+    ``keep_optional`` also keeps every other column that a header names (NULL where a file
+    lacks it); one named like a column added here gets ``_delivered`` appended.
     """
     if paths is None:
         paths = [r["path"] for r in list_delivered_files(spark, root, feed).where(F.col("size_bytes") > 0).collect()]
     heads = headers if headers is not None else file_headers(spark, paths)
-    columns = FEED_COLUMNS[feed] + (OPTIONAL_COLUMNS[feed] if keep_optional else ())
-    bound = bind_by_header(read_lines(spark, paths), heads, columns)
+    width = heads.agg(F.max(F.size(header_names(F.col("header"))))).first()[0] or 1
+    columns = FEED_COLUMNS[feed]
+    if keep_optional:
+        columns += OPTIONAL_COLUMNS[feed]
+        delivered = heads.select(F.explode(header_names(F.col("header")))).distinct().collect()
+        columns += tuple(sorted({r[0] for r in delivered if r[0]} - {*columns}))
     _, folder = delivery_of(F.col("file_path"))
-    return bound.select(*columns, parse_iso_date(folder).alias("data_date"), "file_path")
+    bound = bind_by_header(read_lines(spark, paths, width), heads, columns)
+    names = [f"{c}_delivered" if c in ("data_date", "file_path") else c for c in columns]
+    return bound.toDF(*names, "file_path").withColumn("data_date", parse_iso_date(folder)).select(*[f"`{c}`" for c in names], "data_date", "file_path")
 
 
 def delivery_of(file_path: Column) -> tuple[Column, Column]:

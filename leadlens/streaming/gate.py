@@ -23,10 +23,10 @@ from leadlens.sources.tables import DELIVERY_CONTROLS_SCHEMA
 DELIVERY_KEY = list(deliveries.DELIVERY_KEY)
 
 
-def _table(spark: SparkSession, folder: str) -> DataFrame | None:
-    if not any(n.startswith("batch=") for n in list_children(spark, folder)):
-        return None
-    return spark.read.option("basePath", folder).parquet(folder).drop("batch")
+def _table(spark: SparkSession, folder: str, but: int | None = None) -> DataFrame | None:
+    """All stored batches of a table, or all but one."""
+    batches = [f"{folder}/{n}" for n in list_children(spark, folder) if n.startswith("batch=") and n != f"batch={but}"]
+    return spark.read.parquet(*batches) if batches else None
 
 
 def judged(spark: SparkSession, root: str) -> DataFrame | None:
@@ -54,7 +54,8 @@ def judge(
     manifest = deliveries.check_manifest(files, controls, stats)
     volume = deliveries.check_volume(files, stats)
     gate = deliveries.gate_deliveries(files, manifest, headers, volume)
-    done = judged(spark, root)
+    # A batch that runs again after a restart judges its deliveries as if for the first time.
+    done = _table(spark, f"{root}/verdicts", but=batch_id)
     if done is not None:
         gate = gate.join(done.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
     if not final:

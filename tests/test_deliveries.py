@@ -86,3 +86,20 @@ def test_row_contract_and_sla(spark):
     sla = {r["folder_date"]: r["status"] for r in deliveries.check_delivery_sla(files, sources).collect()}
     # Deadline 06:00 Paris = 05:00 UTC on the next day.
     assert sla == {"2024-01-01": "on_time", "2024-01-02": "late", "2024-01-03": "missing", "2024-01-04": "on_time", "latest": "misnamed"}
+
+
+def test_time_zones_of_deliveries(spark):
+    at = dt.datetime(2024, 1, 2, 3)
+    files = spark.createDataFrame([("contacts", s, "2024-01-01") for s in ("same", "other", "none", "stranger", "silent")], "feed string, source_code string, folder_date string")
+    later = at + dt.timedelta(hours=1)
+    controls = [("same", "Europe/Rome", at), ("same", " Europe/Paris ", later), ("other", "Europe/Brussels", at), ("none", None, at), ("stranger", "Europe/Paris", at)]
+    stated = spark.createDataFrame([(f"contacts/2024-01-01/{s}/control.json", "contacts", s, z, t) for s, z, t in controls], "control_path string, feed string, source_code string, time_zone string, landed_at timestamp")
+    declared = spark.createDataFrame([(s, "Europe/Paris") for s in ("same", "other", "none", "silent")], "source_code string, time_zone string")
+    got = {r["source_code"]: (r["control_zone"], r["declared_zone"], r["passed"]) for r in deliveries.check_time_zones(files, stated, declared).collect()}
+    assert got == {
+        "same": ("Europe/Paris", "Europe/Paris", True),
+        "other": ("Europe/Brussels", "Europe/Paris", False),
+        "none": (None, "Europe/Paris", False),
+        "stranger": ("Europe/Paris", None, False),
+        "silent": (None, "Europe/Paris", False),
+    }

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from rows import listing_rows
 
 from leadlens.operators import history
@@ -84,3 +86,30 @@ def test_run_at_a_time_replay_stores_each_run(spark):
     root = tempfile.mkdtemp(prefix="history-")
     assert versions(replay_history(spark, three_runs(spark), root, runs_per_step=1)) == EXPECTED
     assert published_versions(spark, f"{root}/history") == [1, 2, 3]
+
+
+def test_rows_in_any_order_give_the_same_history(spark):
+    """Two batches of one day, and a day that arrives after later ones, equal one full replay."""
+    raw = three_runs(spark)
+    root = tempfile.mkdtemp(prefix="history-")
+    for part in ("feed_date = '2024-01-03' AND listing_id < 'c'", "feed_date = '2024-01-01' AND listing_id = 'a'", "feed_date = '2024-01-03'", "feed_date <= '2024-01-02'"):
+        snapshot_step(spark, raw.where(part), root)
+    assert versions(snapshot_step(spark, raw, root)) == EXPECTED
+    assert [(r["listing_id"], r["run_date"], r["rows"]) for r in skipped_keys(spark, root).collect()] == [("c", D(2024, 1, 3), 2)]
+
+
+def test_a_step_stopped_before_its_commit_can_be_repeated(spark, monkeypatch):
+    from leadlens.plans import history as plan
+
+    raw = three_runs(spark)
+    root = tempfile.mkdtemp(prefix="history-")
+    snapshot_step(spark, raw.where("feed_date = '2024-01-01'"), root)
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(plan, "publish_table", stopped)
+        with pytest.raises(RuntimeError):
+            snapshot_step(spark, raw, root)
+    assert versions(snapshot_step(spark, raw, root)) == EXPECTED

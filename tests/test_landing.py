@@ -75,3 +75,15 @@ def test_raw_table_keeps_new_columns(spark):
     write(root, "listings/2024-01-05/s1-001.csv", HEADER + ",furnished_flag\nL6,house,C,R,1,2024-01-05,2024-01-05,A6,yes\n")
     raw = {r["listing_id"]: r for r in loads.ingest_feed(spark, root, "listings", f"{store}/raw", f"{store}/history").collect()}
     assert raw["L6"]["furnished_flag"] == "yes" and raw["L1"]["furnished_flag"] is None
+
+
+def test_wide_files_and_unknown_columns_load_whole(spark):
+    root = landing_area()
+    store = tempfile.mkdtemp(prefix="raw-")
+    loads.ingest_feed(spark, root, "listings", f"{store}/raw", f"{store}/history")
+    # A made-up delivery of 70 columns with the mandatory ones at the end.
+    extra = [f"extra{i}" for i in range(61)]
+    write(root, "listings/2024-01-06/s1-001.csv", ",".join([*extra, "energy_class", HEADER]) + "\n" + ",".join([*map(str, range(61)), "B", "L7,house,C,R,1,2024-01-06,2024-01-06,A7"]) + "\n")
+    raw = {r["listing_id"]: r for r in loads.ingest_feed(spark, root, "listings", f"{store}/raw", f"{store}/history").collect()}
+    assert (raw["L7"]["energy_class"], raw["L7"]["extra60"], raw["L7"]["agent_id"]) == ("B", "60", "A7")
+    assert raw["L1"]["energy_class"] is None

@@ -117,7 +117,7 @@ def test_parse_flag(spark, raw, expected):
     assert one(spark, parse_flag, raw) == expected
 
 
-@pytest.mark.parametrize("raw, expected", [("3", 3.0), ("0.25", 0.25), ("n/a", None), ("NaN", None), ("", None)])
+@pytest.mark.parametrize("raw, expected", [("3", 3.0), ("0.25", 0.25), ("n/a", None), ("NaN", None), ("", None), ("3d", None), ("4F", None), ("0x1p3", None), ("-1e3", -1000.0), ("1e999", None)])
 def test_coerce_number(spark, raw, expected):
     assert one(spark, coerce_number, raw) == expected
 
