@@ -17,8 +17,9 @@ from leadlens.llm.text import blocks
 SAMPLE_ROWS = 1500
 #: Lengths of the subwords, in bytes, and of their embeddings.
 SUBWORDS, DIMENSIONS = (2, 3, 4), 16
-#: Share of the calibration texts that may fall below the rejection threshold.
-REJECTED_SHARE = 0.001
+#: Share of the calibration texts that may fall below the rejection threshold, and its upper
+#: limit: a text in two languages scores about a half for either and is not to be rejected.
+REJECTED_SHARE, MOST_LEAST = 0.001, 0.4
 
 #: Letters in lower case; what is neither a letter nor part of one separates words.
 _LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 0 for b in range(256)], np.uint32)
@@ -70,7 +71,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
         least = float(np.quantile(softmax(raw / temperature).max(axis=1), REJECTED_SHARE))
     else:
         temperature, least = 1.0, 0.0
-    return LanguageModel([str(x) for x in languages], weights, temperature, min(0.5, least))
+    return LanguageModel([str(x) for x in languages], weights, temperature, min(MOST_LEAST, least))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
