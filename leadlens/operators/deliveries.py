@@ -1,9 +1,9 @@
 """Delivery contracts: checks on landed files and control files, and the gate.
 
 A delivery is one (feed, source_code, folder_date) of the landing area. Every
-check is computed from per-file aggregates of the row tables (one partially
-aggregated ``groupBy(file_id)``), so the row tables are scanned once per check
-and never joined row by row against the much smaller file registry.
+check is computed from per-file aggregates of the row tables, one row per file.
+Jobs that run several checks store these once; the row tables are never joined
+row by row against the much smaller file registry.
 """
 
 from __future__ import annotations
@@ -205,29 +205,26 @@ def check_volume(files: DataFrame, line_stats: DataFrame, tolerance: float = VOL
     return with_prev.withColumn("passed", F.coalesce(passed, F.lit(False)))
 
 
-def check_row_contract(listing_rows: DataFrame, contact_rows: DataFrame) -> DataFrame:
-    """Per file and rule, the number of lines breaking the row-level data contract."""
+def file_statistics(listing_rows: DataFrame, contact_rows: DataFrame) -> DataFrame:
+    """Per file_id: ``lines``, ``type_failures`` and ``violations`` of the row contract, by rule.
 
-    def rules(rows: DataFrame, key: str, per_line: dict[str, Column]) -> DataFrame:
-        k = clean_text(key)
-        keyed = rows.select("file_id", k.alias("_key"), *[c.alias(n) for n, c in per_line.items()])
-        missing = F.col("_key").isNull() | (F.col("_key") == "")
-        repeated = Window.partitionBy("file_id", "_key")
-        lines = keyed.select(
-            "file_id",
-            missing.alias("missing_key"),
-            (~missing & (F.count(F.lit(1)).over(repeated) > 1)).alias("duplicate_key"),
-            *per_line.keys(),
-        )
-        names = ["missing_key", "duplicate_key", *per_line.keys()]
-        counts = lines.groupBy("file_id").agg(*[F.count_if(F.col(n)).alias(n) for n in names])
-        stacked = counts.select(
-            "file_id",
-            F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n in names])).alias("r"),
-        )
-        return stacked.select("file_id", "r.rule", F.col("r.violations").cast("long").alias("violations")).where(
-            F.col("violations") > 0
-        )
+    All checks of a delivery can work from this table, so the rows are read once. Lines are
+    summed per file and key first; a key with more than one line is repeated.
+    """
+
+    def per_file(rows: DataFrame, key: str, type_failure: Column, per_line: dict[str, Column]) -> DataFrame:
+        flags = {"type_failures": type_failure, **per_line}
+        lines = rows.select("file_id", clean_text(key).alias("_key"), *[c.alias(n) for n, c in flags.items()])
+        keys = lines.groupBy("file_id", "_key").agg(F.count(F.lit(1)).alias("lines"), *[F.count_if(n).alias(n) for n in flags])
+        missing = F.coalesce(F.col("_key") == "", F.lit(True))
+        rules = {
+            "missing_key": F.when(missing, F.col("lines")),
+            "duplicate_key": F.when(~missing & (F.col("lines") > 1), F.col("lines")),
+            **{n: F.col(n) for n in per_line},
+        }
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+        counts = [F.struct(F.lit(n).alias("rule"), total(c).alias("violations")) for n, c in rules.items()]
+        return keys.groupBy("file_id").agg(total("lines").alias("lines"), total("type_failures").alias("type_failures"), F.array(*counts).alias("violations"))
 
     listing_rules = {
         "bad_enum": F.coalesce(~clean_enum("property_type").isin(*PROPERTY_TYPES), F.lit(True)),
@@ -238,7 +235,17 @@ def check_row_contract(listing_rows: DataFrame, contact_rows: DataFrame) -> Data
         "bad_timestamp": parse_wallclock_timestamp("contact_timestamp").isNull(),
         "bad_enum": source.isNotNull() & ~source.isin(*CONTACT_SOURCES),
     }
-    return rules(listing_rows, "listing_id", listing_rules).unionByName(rules(contact_rows, "contact_id", contact_rules))
+    return per_file(listing_rows, "listing_id", listing_type_failure(), listing_rules).unionByName(
+        per_file(contact_rows, "contact_id", contact_type_failure(), contact_rules)
+    )
+
+
+def check_row_contract(statistics: DataFrame) -> DataFrame:
+    """Per file and rule, the number of lines breaking the row-level data contract.
+
+    ``statistics`` is the table of :func:`file_statistics`.
+    """
+    return statistics.select("file_id", F.inline("violations")).where("violations > 0")
 
 
 def check_delivery_sla(files: DataFrame, sources: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadlens.operators import deliveries
 from leadlens.plans.build import build_leads_mart
 from leadlens.plans.history import snapshot_step
+from leadlens.session import discard, materialize
 from leadlens.sources.store import publish_table, read_published
 
 
@@ -39,7 +40,7 @@ def validate_and_gate(
     root: str,
 ) -> GateResult:
     """Run all delivery checks, store them, and store admitted and quarantined rows under ``root``."""
-    stats = deliveries.file_line_stats(listing_rows, contact_rows)
+    stats = materialize(deliveries.file_statistics(listing_rows, contact_rows), "file-statistics")
     headers = deliveries.check_headers(files, stats)
     manifest = deliveries.check_manifest(files, controls, stats)
     volume = deliveries.check_volume(files, stats)
@@ -47,13 +48,15 @@ def validate_and_gate(
         "check_headers": headers,
         "check_manifest": manifest,
         "check_volume": volume,
-        "check_row_contract": deliveries.check_row_contract(listing_rows, contact_rows),
+        "check_row_contract": deliveries.check_row_contract(stats),
         "check_delivery_sla": deliveries.check_delivery_sla(files, sources),
     }
     for name, df in checks.items():
         publish_table(df, f"{root}/audit/{name}")
-    publish_table(deliveries.gate_deliveries(files, manifest, headers, volume), f"{root}/audit/gate")
+    stored = [read_published(spark, f"{root}/audit/{name}") for name in ("check_manifest", "check_headers", "check_volume")]
+    publish_table(deliveries.gate_deliveries(files, *stored), f"{root}/audit/gate")
     gate = read_published(spark, f"{root}/audit/gate")
+    discard(stats)
     verdicts = deliveries.file_verdicts(files, gate)
     out = {}
     for feed, rows in (("listings", listing_rows), ("contacts", contact_rows)):

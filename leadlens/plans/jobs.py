@@ -439,6 +439,21 @@ def _delivery_inputs(spark: SparkSession, tables_dir: str):
     return files, stats
 
 
+def _stored_file_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every file, stored once for jobs that run several checks."""
+    from leadlens.operators import deliveries
+
+    return materialize(deliveries.file_statistics(tables.listing_rows(spark, tables_dir), tables.contact_rows(spark, tables_dir)), "file-statistics")
+
+
+def _gate_of(files: DataFrame, controls: DataFrame, stats: DataFrame) -> DataFrame:
+    from leadlens.operators import deliveries
+
+    return deliveries.gate_deliveries(
+        files, deliveries.check_manifest(files, controls, stats), deliveries.check_headers(files, stats), deliveries.check_volume(files, stats)
+    )
+
+
 def check_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered file's header checked against its feed's columns."""
     from leadlens.operators import deliveries
@@ -467,7 +482,7 @@ def check_row_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and rule, lines breaking the row-level data contract."""
     from leadlens.operators import deliveries
 
-    return deliveries.check_row_contract(tables.listing_rows(spark, tables_dir), tables.contact_rows(spark, tables_dir))
+    return deliveries.check_row_contract(deliveries.file_statistics(tables.listing_rows(spark, tables_dir), tables.contact_rows(spark, tables_dir)))
 
 
 def check_delivery_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -488,15 +503,8 @@ def check_time_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: admitted or quarantined, with the failing checks as reasons."""
-    from leadlens.operators import deliveries
-
     files, stats = _delivery_inputs(spark, tables_dir)
-    return deliveries.gate_deliveries(
-        files,
-        deliveries.check_manifest(files, tables.delivery_controls(spark, tables_dir), stats),
-        deliveries.check_headers(files, stats),
-        deliveries.check_volume(files, stats),
-    )
+    return _gate_of(files, tables.delivery_controls(spark, tables_dir), materialize(stats, "file-lines"))
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -504,18 +512,20 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from leadlens.operators import deliveries
 
     files, stats = _delivery_inputs(spark, tables_dir)
-    return deliveries.quarantine_report(gate_deliveries(spark, tables_dir), files, stats)
+    stats = materialize(stats, "file-lines")
+    return deliveries.quarantine_report(_gate_of(files, tables.delivery_controls(spark, tables_dir), stats), files, stats)
 
 
 def sender_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly per sender and feed: deliveries, accepted, late, missing and contract violations."""
     from leadlens.operators import deliveries
 
+    files, stats = tables.delivery_files(spark, tables_dir), _stored_file_statistics(spark, tables_dir)
     return deliveries.sender_scorecard(
-        gate_deliveries(spark, tables_dir),
+        _gate_of(files, tables.delivery_controls(spark, tables_dir), stats),
         check_delivery_sla(spark, tables_dir),
-        check_row_contract(spark, tables_dir),
-        tables.delivery_files(spark, tables_dir),
+        deliveries.check_row_contract(stats),
+        files,
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadlens.functions.parse import parse_iso_date
 from leadlens.operators import deliveries
+from leadlens.session import discard, materialize
 from leadlens.sources.store import list_children
 from leadlens.sources.tables import DELIVERY_CONTROLS_SCHEMA
 
@@ -49,7 +50,7 @@ def judge(
     controls = _table(spark, f"{root}/controls")
     if controls is None:
         controls = spark.createDataFrame([], DELIVERY_CONTROLS_SCHEMA)
-    stats = deliveries.file_line_stats(listing_rows, contact_rows)
+    stats = materialize(deliveries.file_line_stats(listing_rows, contact_rows), "file-lines")
     headers = deliveries.check_headers(files, stats)
     manifest = deliveries.check_manifest(files, controls, stats)
     volume = deliveries.check_volume(files, stats)
@@ -69,6 +70,7 @@ def judge(
         complete = complete_by_control.unionByName(next_day).distinct()
         gate = gate.join(complete, DELIVERY_KEY, "left_semi")
     gate.write.mode("overwrite").parquet(f"{root}/verdicts/batch={batch_id}")
+    discard(stats)
     fresh = spark.read.parquet(f"{root}/verdicts/batch={batch_id}")
     verdicts = deliveries.file_verdicts(files.join(fresh.select(*DELIVERY_KEY), DELIVERY_KEY, "left_semi"), fresh)
     for feed, rows in (("listings", listing_rows), ("contacts", contact_rows)):

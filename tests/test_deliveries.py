@@ -80,7 +80,7 @@ def test_headers_manifest_volume_and_gate(spark):
 def test_row_contract_and_sla(spark):
     files, _, rows = registry(spark)
     no_listings = spark.createDataFrame([], NO_LISTINGS)
-    contract = {(r["file_id"], r["rule"]): r["violations"] for r in deliveries.check_row_contract(no_listings, rows).collect()}
+    contract = {(r["file_id"], r["rule"]): r["violations"] for r in deliveries.check_row_contract(deliveries.file_statistics(no_listings, rows)).collect()}
     assert contract == {(1, "duplicate_key"): 2, (2, "bad_timestamp"): 1, (2, "bad_enum"): 1, (3, "missing_key"): 1}
     sources = spark.createDataFrame([("s1", "Sender", "Europe/Paris", 6, D(2023, 1, 1))], FEED_SOURCES_SCHEMA)
     sla = {r["folder_date"]: r["status"] for r in deliveries.check_delivery_sla(files, sources).collect()}
