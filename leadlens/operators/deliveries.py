@@ -177,6 +177,30 @@ def check_time_zones(files: DataFrame, controls: DataFrame, sources: DataFrame)
     )
 
 
+def schema_drift_log(files: DataFrame) -> DataFrame:
+    """Columns that a sender added or dropped compared with its previous delivery of the feed.
+
+    A delivery's columns are the names that the headers of all its files share, whatever
+    their order or case. Files without a header or outside dated folders don't count.
+    Returns a row per delivery that differs; a sender's first one has none.
+    """
+    dated = files.withColumn("data_date", parse_iso_date("folder_date")).where("data_date is not null and header is not null")
+    key = ["feed", "source_code", "data_date"]
+    names = F.array_distinct(F.filter(header_names(F.col("header")), lambda n: n != ""))
+    shared = (
+        dated.groupBy(*key, names.alias("names"))
+        .agg(F.count(F.lit(1)).alias("files"))
+        .groupBy(*key)
+        .agg(F.collect_list("names").alias("headers"))
+        .select(*key, F.array_sort(F.aggregate("headers", F.get("headers", F.lit(0)), F.array_intersect)).alias("names"))
+    )
+    before = Window.partitionBy("feed", "source_code").orderBy("data_date")
+    compared = shared.withColumns({"previous_date": F.lag("data_date").over(before), "previous": F.lag("names").over(before)})
+    return compared.where("previous_date is not null and names != previous").select(
+        *key, "previous_date", F.array_except("names", "previous").alias("added_columns"), F.array_except("previous", "names").alias("removed_columns")
+    )
+
+
 def sender_calendar(dated: DataFrame) -> DataFrame:
     """Every day from the first to the last ``data_date`` of each (feed, source_code)."""
     span = dated.groupBy("feed", "source_code").agg(F.min("data_date").alias("lo"), F.max("data_date").alias("hi"))

@@ -94,20 +94,14 @@ def listing_activity_intervals(spark: SparkSession, tables_dir: str) -> DataFram
 
 def active_listings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing-day bridge: every calendar day each current listing is active, stored by month."""
+    from leadlens.plans.build import read_listing_days, write_listing_days
     from leadlens.session import new_work_path
-    from leadlens.sources.store import month_key, read_partitioned
 
     cur = stored_listings_of(spark, tables_dir)
     _, hi = activity.date_bounds_values(cur, staged_contacts_of(spark, tables_dir))
-    bridge = activity.active_listings_by_day(cur, hi)
     path = new_work_path(spark, "listing-days")
-    stored = bridge.withColumn("month", month_key("metric_date")).repartition("month", F.pmod(F.xxhash64("listing_id"), F.lit(BRIDGE_FILES_PER_MONTH)))
-    stored.write.partitionBy("month").parquet(path)
-    return read_partitioned(spark, path, stored.schema).select(*bridge.columns)
-
-
-# Files that a month of the listing-day bridge is written to, at most.
-BRIDGE_FILES_PER_MONTH = 16
+    write_listing_days(activity.active_listings_by_day(cur, hi), path)
+    return read_listing_days(spark, path)
 
 
 def active_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,6 +402,14 @@ def build_leads_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def build_named_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All models under their names, the mart in a fresh folder; returns each one's kind and row count."""
+    from leadlens.plans.build import build_named_relations as build
+    from leadlens.session import new_work_path
+
+    return build(spark, tables.listing_rows(spark, tables_dir), tables.contact_rows(spark, tables_dir), new_work_path(spark, "named-mart"))
+
+
 def publish_mart_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the mart as a month-partitioned table and return it read back."""
     from leadlens.plans.build import publish_mart
@@ -492,6 +494,13 @@ def check_delivery_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.check_delivery_sla(tables.delivery_files(spark, tables_dir), tables.feed_sources(spark, tables_dir))
 
 
+def schema_drift_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries whose columns differ from those of the sender's previous one."""
+    from leadlens.operators import deliveries
+
+    return deliveries.schema_drift_log(tables.delivery_files(spark, tables_dir))
+
+
 def check_time_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: whether its control states the time zone that its sender declared."""
     from leadlens.operators import deliveries

@@ -103,3 +103,10 @@ def test_time_zones_of_deliveries(spark):
         "stranger": ("Europe/Paris", None, False),
         "silent": (None, "Europe/Paris", False),
     }
+
+
+def test_columns_that_a_sender_adds_or_drops(spark):
+    headers = [("2024-01-01", "b,A"), ("2024-01-03", " a ,b,b,"), ("2024-01-04", "a,b,c"), ("2024-01-04", "c,a"), ("2024-01-05", None), ("latest", "z"), ("2024-01-06", "a,c,d")]
+    files = spark.createDataFrame([("contacts", "s1", *h) for h in headers], "feed string, source_code string, folder_date string, header string")
+    got = [tuple(r)[2:] for r in deliveries.schema_drift_log(files).orderBy("data_date").collect()]
+    assert got == [(D(2024, 1, 4), D(2024, 1, 3), ["c"], ["b"]), (D(2024, 1, 6), D(2024, 1, 4), ["d"], [])]
