@@ -19,12 +19,13 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Trim Unicode space separators at both ends; NULL stays NULL, case is kept.
+    """Text without Unicode space separators at both ends; NULL stays NULL, case is kept.
 
+    Ids and labels that arrive as numbers become text.
     Most values need no trimming, so the general trim only runs when the first or
     last character is a space separator (a cheap set lookup).
     """
-    t = _col(c)
+    t = as_text(c)
     separators = [F.lit(ch) for ch in SPACE_SEPARATORS]
     padded = F.substring(t, 1, 1).isin(*separators) | F.substring(t, -1, 1).isin(*separators)
     return F.when(padded, F.btrim(t, F.lit(SPACE_SEPARATORS))).otherwise(t)

@@ -39,6 +39,10 @@ def test_clean_text(spark, raw, expected):
     assert one(spark, clean_text, raw) == expected
 
 
+def test_clean_text_of_a_number(spark):
+    assert one(spark, clean_text, 120, "v long") == "120"
+
+
 def test_clean_enum_lowercases_after_trim(spark):
     assert one(spark, clean_enum, " APARTMENT ") == "apartment"
 
