@@ -1,7 +1,7 @@
 """Benchmark passages in training documents, found by spaced seeds.
 
-A seed looks at some of the words of a window and ignores the others, so a passage is
-still found where words were replaced. Hits are verified: the item is laid over the
+A seed looks at some of the words of a window and ignores the others. The seeds are so
+short that one of them fits between the replaced words of every passage that counts. Hits are verified: the item is laid over the
 document at that place and the words are compared one by one.
 """
 
@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 from leadlens.llm.features import Mapper
 from leadlens.llm.text import Block, blocks, constants, mix
 
-#: Positions that each seed looks at.
-SEEDS = ("111010010111", "110110101011", "101101110011")
+#: Positions that each seed looks at. Where at most one in five of 12 or more words differs,
+#: four words in a row are equal, or (3 of 15 differ) three on both sides of a different one.
+SEEDS = ("1111", "1110111")
+#: Items and overlaps of fewer words prove nothing.
+SHORTEST = 12
 #: Benchmark words sent to the executors at once; a larger benchmark takes several passes.
 PASS_WORDS = 1_000_000
+#: Words compared at once.
+_COMPARED_WORDS = 1 << 20
 #: Bits of the table that sorts out windows without a hit.
 _FILTER_BITS = 22
 
@@ -30,9 +35,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, least_words: int = 20,
     """Passages of benchmark items in documents, one row per document, item and place.
 
     A hit covers at least ``least_words`` words of the item (all, if it has fewer) of which
-    at most about one in five differs; A-Z and a-z are equal. Returns ``doc_id``, ``item_id``,
-    ``doc_start``, ``item_start``, ``length`` (in words) and ``equal``. Items shorter than a
-    seed are too common to prove anything and match nothing. Null and empty texts match
+    at most one in five differs, wherever the different ones are; words beyond either end of
+    the document count as different, and A-Z and a-z are equal. Returns ``doc_id``,
+    ``item_id``, ``doc_start``, ``item_start``, ``length`` (in words, within the document)
+    and ``equal``. Items of fewer than 12 words are too common to prove anything and match
+    nothing; a smaller ``least_words`` counts as 12. Null and empty texts match
     nothing; an empty table on either side gives no hits.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -110,18 +117,41 @@ def _hits(block: Block, items: _Items, least_words: int) -> list[tuple[int, int,
         item = np.searchsorted(items.bounds, item_at, side="right") - 1
         # The same item over the same place of a document is one case, however many seeds hit.
         places.append(np.stack([words.doc[at[near[hit]]], item, at[near[hit]] - item_at]))
+    row, item, shift = np.unique(np.concatenate(places, axis=1), axis=1)
+    start, end = items.bounds[item], items.bounds[item + 1]
+    least = np.minimum(max(least_words, SHORTEST), end - start)
+    low, high = np.maximum(start, ends[row] - shift), np.minimum(end, ends[row + 1] - shift)
+    near = np.flatnonzero((end - start >= SHORTEST) & (5 * (high - low) >= 4 * least))
+    near = near[5 * _equal_words(items.words, words.hash, low[near], high[near], shift[near]) >= 4 * least[near]]
     out = []
-    for row, item, shift in np.unique(np.concatenate(places, axis=1), axis=1).T.tolist():
-        start, end = int(items.bounds[item]), int(items.bounds[item + 1])
-        low, high = max(start, int(ends[row]) - shift), min(end, int(ends[row + 1]) - shift)
-        same = items.words[low:high] == words.hash[low + shift : high + shift]
-        # The stretch with the best balance, where one different word outweighs four equal ones.
+    for i in near.tolist():
+        a, b, by, size = int(low[i]), int(high[i]), int(shift[i]), int(least[i])
+        same = np.zeros(int(end[i] - start[i]), bool)
+        same[a - start[i] : b - start[i]] = items.words[a:b] == words.hash[a + by : b + by]
+        # The long enough stretch with the best balance, where a different word outweighs four equal ones.
         sums = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
-        gains = sums - np.minimum.accumulate(sums)
-        stop = int(gains.argmax())
-        begin = stop - int(np.argmin(sums[: stop + 1][::-1]))
-        if stop - begin >= min(least_words, end - start):
-            out.append((row, item, low + begin + shift - int(ends[row]), low + begin - start, stop - begin, int(same[begin:stop].sum())))
+        gains = sums[size:] - np.minimum.accumulate(sums)[: len(sums) - size]
+        if gains.max() >= 0:
+            stop = int(gains.argmax()) + size
+            begin = stop - size - int(np.argmin(sums[: stop - size + 1][::-1]))
+            equal = int(same[begin:stop].sum())
+            begin, stop = max(begin + int(start[i]), a), min(stop + int(start[i]), b)
+            out.append((int(row[i]), int(item[i]), begin + by - int(ends[row[i]]), begin - int(start[i]), stop - begin, equal))
+    return out
+
+
+def _equal_words(first: np.ndarray, second: np.ndarray, low: np.ndarray, high: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """For each range of ``first``, how many of its words ``second`` has ``shift`` places further on."""
+    out = np.zeros(len(low), np.int64)
+    sizes = high - low
+    total = np.concatenate([[0], np.cumsum(sizes)])
+    i = 0
+    while i < len(low):
+        j = max(i + 1, int(np.searchsorted(total, total[i] + _COMPARED_WORDS, side="right")) - 1)
+        case = np.repeat(np.arange(i, j), sizes[i:j])
+        at = np.arange(total[i], total[j]) - total[case] + low[case]
+        out[i:j] = np.bincount(case[first[at] == second[at + shift[case]]] - i, minlength=j - i)
+        i = j
     return out
 
 
