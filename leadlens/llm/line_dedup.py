@@ -22,27 +22,32 @@ def remove_shared_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Delete from each text the blocks of lines that an earlier document (smaller id) has too.
 
     Blocks of fewer than ``block_chars`` characters stay: headings, licence lines and other
-    short phrases that many documents share. Of every deleted line the earliest document
+    short phrases that many documents share. Blank lines neither end a block nor count, and
+    those after a deleted line go with it. Of every deleted line the earliest document
     that holds it keeps a copy. Returns the columns of ``docs`` with the shortened text and
     ``removed_lines`` (long; replaces a column of that name). Null and empty texts and rows
     with a null id stay as they are; rows equal in id and text count as one document; of
     rows that share only the id, each is compared by itself. An empty table stays empty.
     """
     split = lambda text: F.split(text, "\n")
+    line = lambda x, i: F.struct(F.xxhash64(x).alias("hash"), F.length(F.trim(x)).alias("size"), i.alias("place"))
     lines = materialize(
         docs.select(
             F.col(id_col).cast("long").alias("doc_id"),
             F.xxhash64(text_col).alias("version"),
-            F.transform(split(F.col(text_col)), lambda line: F.xxhash64(line)).alias("hashes"),
-            F.transform(split(F.col(text_col)), lambda line: F.length(F.trim(line))).alias("sizes"),
-        ).where("doc_id is not null and hashes is not null").dropDuplicates(["doc_id", "version"]),
+            F.size(split(F.col(text_col))).alias("n_lines"),
+            F.filter(F.transform(split(F.col(text_col)), line), lambda x: x["size"] > 0).alias("filled"),
+        )
+        .select("doc_id", "version", "n_lines", F.col("filled.hash").alias("hashes"), F.col("filled.size").alias("sizes"), F.col("filled.place").alias("places"))
+        .where("doc_id is not null and hashes is not null")
+        .dropDuplicates(["doc_id", "version"]),
         "lines",
     )
     drops = (
         _partners(lines, block_chars)
         .join(lines, ["doc_id", "version"])
         .join(lines.select(F.col("doc_id").alias("other_id"), F.col("version").alias("other_version"), F.col("hashes").alias("other")), ["other_id", "other_version"])
-        .select("doc_id", "version", "hashes", "sizes", "other")
+        .select("doc_id", "version", "n_lines", "hashes", "sizes", "places", "other")
         .mapInPandas(_aligner(block_chars), "doc_id long, version long, lines array<int>")
         .groupBy("doc_id", "version")
         .agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
@@ -65,7 +70,7 @@ def _partners(lines: DataFrame, block_chars: int) -> DataFrame:
     leaves out frequent short lines without losing any block.
     """
     each = lines.select("doc_id", "version", F.posexplode(F.arrays_zip("hashes", "sizes")).alias("at", "line")).select("doc_id", "version", "at", "line.hashes", "line.sizes")
-    holders = each.where("sizes > 0").groupBy("hashes").agg(F.min(F.struct("doc_id", "version")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    holders = each.groupBy("hashes").agg(F.min(F.struct("doc_id", "version")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     shared = each.join(holders, "hashes").where("first.doc_id < doc_id")
     own = Window.partitionBy("doc_id", "version")
     run = F.col("at") - F.row_number().over(own.orderBy("at"))
@@ -82,8 +87,11 @@ def _aligner(block_chars: int):
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = []
-            for own, sizes, other in zip(rows["hashes"], rows["sizes"], rows["other"], strict=True):
-                found.append([i for low, high in common_blocks(other.tolist(), own.tolist()) if sizes[low:high].sum() >= block_chars for i in range(low, high)])
+            for own, sizes, places, n_lines, other in zip(rows["hashes"], rows["sizes"], rows["places"], rows["n_lines"], rows["other"], strict=True):
+                # Each line reaches to the next one that is not blank; the first takes in those before it.
+                bounds = [0, *places[1:].tolist(), n_lines]
+                blocks = [(low, high) for low, high in common_blocks(other.tolist(), own.tolist()) if sizes[low:high].sum() >= block_chars]
+                found.append([i for low, high in blocks for i in range(bounds[low], bounds[high])])
             out = rows[["doc_id", "version"]].assign(lines=found)
             yield out[out["lines"].str.len() > 0]
 
