@@ -1,6 +1,6 @@
 """Removal of passages that a document shares, line by line, with an earlier one.
 
-A hash of each line leads to the earliest document that holds it. The two documents are
+Hashes of runs of lines lead to the earliest document that holds each. The two documents are
 then aligned with patience diff: lines that occur once in both anchor the alignment, and
 equal neighbours extend it. Aligned blocks are deleted from the later document.
 """
@@ -11,10 +11,14 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.llm.features import Mapper
+from leadlens.llm.text import sequence_hashes
 from leadlens.session import materialize
 
 
@@ -64,25 +68,47 @@ def remove_shared_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _partners(lines: DataFrame, block_chars: int) -> DataFrame:
-    """Pairs of a document with the earliest holders of its lines.
+    """Pairs of a document with the earliest holders of its runs of lines.
 
-    Lines count only within runs of shared lines that are long enough to be deleted, which
-    leaves out frequent short lines without losing any block.
+    The runs are just long enough to be deleted. Those inside a shared block cover all its
+    lines, so each line has a partner that holds it in a long enough block.
     """
-    each = lines.select("doc_id", "version", F.posexplode(F.arrays_zip("hashes", "sizes")).alias("at", "line")).select("doc_id", "version", "at", "line.hashes", "line.sizes")
-    holders = each.groupBy("hashes").agg(F.min(F.struct("doc_id", "version")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    shared = each.join(holders, "hashes").where("first.doc_id < doc_id")
-    own = Window.partitionBy("doc_id", "version")
-    run = F.col("at") - F.row_number().over(own.orderBy("at"))
+    runs = lines.mapInArrow(_runs(block_chars), "hash long, doc_id long, version long")
+    first = runs.groupBy("hash").agg(F.min(F.struct("doc_id", "version")).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     return (
-        shared.withColumn("run", run)
-        .withColumn("chars", F.sum("sizes").over(Window.partitionBy("doc_id", "version", "run")))
-        .where(F.col("chars") >= block_chars)
+        runs.join(first, "hash")
+        .where("first.doc_id < doc_id")
         .select("doc_id", "version", F.col("first.doc_id").alias("other_id"), F.col("first.version").alias("other_version"))
         .distinct()
     )
 
 
+def _runs(block_chars: int) -> Mapper:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc = batch.column("hashes").value_parent_indices().to_numpy()
+            starts, ends = shortest_runs(batch.column("sizes").flatten().to_numpy(), block_chars)
+            inside = doc[starts] == doc[ends - 1]
+            starts, ends = starts[inside], ends[inside]
+            hashes = sequence_hashes(batch.column("hashes").flatten().to_numpy().view(np.uint64), starts, ends)
+            own = pa.array(doc[starts])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column("doc_id").take(own), batch.column("version").take(own)], ["hash", "doc_id", "version"])
+
+    return runs
+
+
+def shortest_runs(sizes: np.ndarray, block_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs of ``block_chars`` that begin or end with each line."""
+    total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    at = np.arange(len(total))
+    close = np.searchsorted(total, total + block_chars)
+    first = np.searchsorted(total, total - block_chars, side="right") - 1
+    begun, ended = close < len(total), first >= 0
+    # A run that is the shortest both ways is listed once.
+    ended[ended] = close[first[ended]] != at[ended]
+    return np.concatenate([at[begun], first[ended]]), np.concatenate([close[begun], at[ended]])
+
+
 def _aligner(block_chars: int):
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
