@@ -2,7 +2,8 @@
 
 Hashes of runs of lines lead to the earliest document that holds each. The two documents are
 then aligned with patience diff: lines that occur once in both anchor the alignment, and
-equal neighbours extend it. Aligned blocks are deleted from the later document.
+equal neighbours extend it. Blocks that no alignment keeps in order, because they were
+repeated or moved, are found by their runs. All are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -50,8 +51,8 @@ def remove_shared_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str
     drops = (
         _partners(lines, block_chars)
         .join(lines, ["doc_id", "version"])
-        .join(lines.select(F.col("doc_id").alias("other_id"), F.col("version").alias("other_version"), F.col("hashes").alias("other")), ["other_id", "other_version"])
-        .select("doc_id", "version", "n_lines", "hashes", "sizes", "places", "other")
+        .join(lines.select(F.col("doc_id").alias("other_id"), F.col("version").alias("other_version"), F.col("hashes").alias("other"), F.col("sizes").alias("other_sizes")), ["other_id", "other_version"])
+        .select("doc_id", "version", "n_lines", "hashes", "sizes", "places", "other", "other_sizes")
         .mapInPandas(_aligner(block_chars), "doc_id long, version long, lines array<int>")
         .groupBy("doc_id", "version")
         .agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
@@ -113,17 +114,31 @@ def _aligner(block_chars: int):
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = []
-            for own, sizes, places, n_lines, other in zip(rows["hashes"], rows["sizes"], rows["places"], rows["n_lines"], rows["other"], strict=True):
+            columns = (rows[c] for c in ("hashes", "sizes", "places", "n_lines", "other", "other_sizes"))
+            for own, sizes, places, n_lines, other, other_sizes in zip(*columns, strict=True):
                 # Each line reaches to the next one that is not blank; the first takes in those before it.
                 bounds = [0, *places[1:].tolist(), n_lines]
-                blocks = [(low, high) for low, high in common_blocks(other.tolist(), own.tolist()) if sizes[low:high].sum() >= block_chars]
-                found.append([i for low, high in blocks for i in range(bounds[low], bounds[high])])
+                shared = np.zeros(len(own), bool)
+                for low, high in common_blocks(other.tolist(), own.tolist()):
+                    shared[low:high] = sizes[low:high].sum() >= block_chars
+                if np.isin(own[~shared], other).any():
+                    for low, high in _common_runs(other, other_sizes, own, sizes, block_chars):
+                        shared[low:high] = True
+                found.append([i for k in np.flatnonzero(shared).tolist() for i in range(bounds[k], bounds[k + 1])])
             out = rows[["doc_id", "version"]].assign(lines=found)
             yield out[out["lines"].str.len() > 0]
 
     return align
 
 
+def _common_runs(first: np.ndarray, first_sizes: np.ndarray, second: np.ndarray, second_sizes: np.ndarray, block_chars: int) -> list[tuple[int, int]]:
+    """The shortest runs of ``second`` that ``first`` has anywhere; they cover every common block."""
+    known = sequence_hashes(first.view(np.uint64), *shortest_runs(first_sizes, block_chars))
+    starts, ends = shortest_runs(second_sizes, block_chars)
+    common = np.isin(sequence_hashes(second.view(np.uint64), starts, ends), known)
+    return list(zip(starts[common].tolist(), ends[common].tolist(), strict=True))
+
+
 def common_blocks(first: list, second: list) -> list[tuple[int, int]]:
     """Ranges of ``second`` that patience diff aligns with equal, unbroken ranges of ``first``."""
     matches = []
