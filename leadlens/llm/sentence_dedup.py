@@ -20,8 +20,9 @@ _ENDS[[ord(c) for c in ".!?"]] = True
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span_words: int = 25, sentence_words: int = 50) -> DataFrame:
     """Find sentences that lie in a repeated span and are not its first occurrence.
 
-    A span starts at each sentence and takes in as many more as it needs for two sentences
-    and ``span_words`` words; one sentence of ``sentence_words`` words is a span by itself.
+    A span begins or ends with each sentence and takes in as many more as it needs for two
+    sentences and ``span_words`` words; one sentence of ``sentence_words`` words is a span by
+    itself. Together they cover every repeated passage of that size up to its last sentence.
     Sentences end with a line or with a word that ends in ``.``, ``!`` or ``?``; A-Z and a-z
     are equal, as is white space of any length. The first occurrence is the one in the
     smallest id, there at the smallest position. Returns one row per document with
@@ -58,10 +59,13 @@ def _spans(span_words: int, sentence_words: int) -> Mapper:
                 ends = np.flatnonzero(last) + 1
                 starts = np.concatenate([[0], ends[:-1]])
                 alone = ends - starts >= sentence_words
-                close = np.maximum(np.searchsorted(ends, starts + span_words), np.arange(len(ends)) + 1)
-                close = np.where(alone, np.arange(len(ends)), close)
-                fits = close < len(ends)
-                starts, close = starts[fits], ends[close[fits]]
+                at = np.arange(len(ends))
+                close = np.where(alone, at, np.maximum(np.searchsorted(ends, starts + span_words), at + 1))
+                begin = np.where(alone, at, np.minimum(np.searchsorted(starts, ends - span_words, side="right") - 1, at - 1))
+                begun, ended = close < len(ends), begin >= 0
+                # A span that is the shortest both ways is listed once.
+                ended[ended] = close[begin[ended]] != at[ended]
+                starts, close = np.concatenate([starts[begun], starts[begin[ended]]]), np.concatenate([ends[close[begun]], ends[at[ended]]])
                 fits = words.doc[starts] == words.doc[close - 1]
                 starts, close = starts[fits], close[fits]
                 doc = words.doc[starts]
