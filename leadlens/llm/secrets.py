@@ -4,7 +4,8 @@ Candidates are long runs of letters and digits. A battery of tests compares each
 random string in its encoding: letters used evenly (chi-squared), no drift from one
 character to the next (serial correlation), and many changes between digits, small and
 capital letters (runs). The last gives the probability that ordinary text looks like that;
-how small it must be is set for each length so that few finds are false.
+how small it must be is set for each length so that few finds are false. A string that fails
+as a whole is tested again without its prefix, as in ``sk-...``.
 
 Everything is a column expression; texts are read once and no row leaves its partition.
 """
@@ -26,6 +27,8 @@ _RUN = "[A-Za-z0-9+/_-]"
 #: Whole runs of 16 characters or more with both a letter and a digit.
 CANDIDATE = rf"(?<!{_RUN})(?={_RUN}{{16}})(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z]){_RUN}++"
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
+#: Encodings that use fewer symbols than base64, the smallest first.
+_ENCODINGS = {"[0-9a-f]+|[0-9A-F]+": 16, "[a-z2-7]+|[A-Z2-7]+": 32, "[a-z0-9]+|[A-Z0-9]+": 36, "[A-Za-z0-9]+": 62}
 #: How often neighbours differ in kind in ordinary names, at most.
 ORDINARY_CHANGES = 0.15
 #: Standard deviations from randomness that the chi-squared and serial tests accept.
@@ -92,11 +95,20 @@ def _length_class(run: Column) -> Column:
 
 def _evidence(run: Column) -> Column:
     """Whole steps of -ln p that the string is no ordinary text; 0 if it is not random either."""
+    body = F.regexp_extract(run, "[^_-]*$", 0)
+    prefixed = (F.length(body) >= 16) & (F.length(body) < F.length(run))
+    return F.when(_random(run), _changes(run)).when(prefixed & _random(body), _changes(body)).otherwise(0)
+
+
+def _random(run: Column) -> Column:
+    """Whether the symbols are as even and as independent as in a random string of that encoding."""
     n = F.length(run).cast("double")
-    letters = F.when(run.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(run.rlike("^[A-Z2-7]+$"), 32).when(run.rlike("^[A-Za-z0-9]+$"), 62).otherwise(64)
+    letters = F.lit(64)
+    for pattern, size in reversed(_ENCODINGS.items()):
+        letters = F.when(run.rlike(f"^({pattern})$"), size).otherwise(letters)
     symbols = F.filter(F.split(run, ""), lambda c: c != "")
     squares = F.aggregate(F.array_distinct(symbols), F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(run, c, F.lit(""))), F.lit(2.0)))
-    uniform = (letters / n * squares - n - (letters - 1)) / F.sqrt(2.0 * (letters - 1))
+    uniform = (letters / n * squares - n - (letters - 1)) / F.sqrt((letters - 1) * 2.0)
 
     places = F.transform(symbols, lambda c: F.instr(F.lit(_ALPHABET), c).cast("double"))
     mean = F.aggregate(places, F.lit(0.0), lambda total, x: total + x) / n
@@ -104,14 +116,18 @@ def _evidence(run: Column) -> Column:
     both = F.zip_with(F.slice(places, 1, F.size(places) - 1), F.slice(places, 2, F.size(places) - 1), lambda x, y: (x - mean) * (y - mean))
     spread = apart(F.transform(places, lambda x: (x - mean) * (x - mean)))
     serial = F.when(spread > 0, F.abs(apart(both) / spread) * F.sqrt(n)).otherwise(float("inf"))
+    return (uniform <= ACCEPTED) & (serial <= ACCEPTED)
 
+
+def _changes(run: Column) -> Column:
+    """Whole steps of -ln p that ordinary text changes as often between digits, small and capital letters."""
+    n = F.length(run).cast("double")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(run, "[a-z]++", "a"), "[A-Z]++", "A"), "[0-9]++", "0")
     changes = F.least((F.length(kinds) - 1) / (n - 1), F.lit(0.999))
     ordinary = ORDINARY_CHANGES
     # Chernoff's bound on as many changes among independent neighbours.
     gain = (n - 1) * (changes * F.log(changes / ordinary) + (1 - changes) * F.log((1 - changes) / (1 - ordinary)))
-    random = (uniform <= ACCEPTED) & (serial <= ACCEPTED) & (changes > ordinary)
-    return F.when(random, F.least(F.floor(gain), F.lit(MOST_EVIDENCE))).otherwise(0).cast("int")
+    return F.when(changes > ordinary, F.least(F.floor(gain), F.lit(MOST_EVIDENCE))).otherwise(0).cast("int")
 
 
 def _needed(tested: DataFrame, false_share: float) -> dict[int, int]:
