@@ -13,7 +13,9 @@ from leadlens.llm.line_dedup import remove_shared_blocks
 from leadlens.llm.near_duplicates import near_duplicates
 from leadlens.llm.neighbours import nearest_neighbours
 from leadlens.llm.packing import pack_documents
+from leadlens.llm.periodic_runs import periodic_runs
 from leadlens.llm.quality import score_quality
+from leadlens.llm.resampling import resample_towards
 from leadlens.llm.secrets import KINDS, find_secrets, span_text
 from leadlens.llm.sentence_dedup import repeated_passages
 from leadlens.llm.sharding import interleave_shards
@@ -81,3 +83,27 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind_no"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     known = F.filter("spans", lambda s: s["kind_no"] < KINDS.index("random"))
     return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"), F.sha2(span_text(known), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"), of_kind("random"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the twentieth of all documents that is most like the benchmark texts."""
+    drawn = resample_towards(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, its longest one, and checksums of all runs and of the text without repeats."""
+    found = periodic_runs(docs)
+    # The greatest length; of equal ones the smallest start, then period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )

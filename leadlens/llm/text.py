@@ -117,9 +117,9 @@ class Block:
         doc = np.searchsorted(self.bounds, start, side="right") - 1
         return Spans(doc, start, end, span_hashes(_LOWER[self.data] if lower else self.data, start, end))
 
-    def words(self) -> Spans:
-        """Runs without white space (space, tab, line and page breaks), A-Z lower-cased."""
-        return self.cut(~_BLANK[self.data], lower=True)
+    def words(self, lower: bool = True) -> Spans:
+        """Runs without white space (space, tab, line and page breaks), A-Z lower-cased unless told otherwise."""
+        return self.cut(~_BLANK[self.data], lower)
 
 
 def blocks(batch: pa.RecordBatch, column: str) -> Iterator[Block]:
