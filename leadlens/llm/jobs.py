@@ -19,6 +19,7 @@ from leadlens.llm.resampling import resample_towards
 from leadlens.llm.secrets import KINDS, find_secrets, span_text
 from leadlens.llm.sentence_dedup import repeated_passages
 from leadlens.llm.sharding import interleave_shards
+from leadlens.llm.vector_links import similar_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,6 +92,11 @@ def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
 
 
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors grouped by links of a cosine of 0.9 or more."""
+    return similar_vectors(_table(spark, folder, "embeddings"))
+
+
 def repetition_report(docs: DataFrame) -> DataFrame:
     """Number of periodic runs of each document, its longest one, and checksums of all runs and of the text without repeats."""
     found = periodic_runs(docs)
