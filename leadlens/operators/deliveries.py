@@ -73,18 +73,22 @@ def header_names(header: Column) -> Column:
     return F.transform(F.split(header, ","), lambda x: F.lower(F.trim(x)))
 
 
-def check_headers(files: DataFrame, line_stats: DataFrame) -> DataFrame:
-    """Per delivered file: missing and extra columns, order, case, emptiness and type failures."""
-    names = header_names(F.col("header"))
-    mandatory, optional = _contract(F.col("feed"))
-    empty = F.col("header").isNull()
+def column_findings(feed: Column, names: Column, empty: Column) -> tuple[Column, Column, Column]:
+    """(missing, extra, in_order) of a file's trimmed, lower-case column names against its feed's contract."""
+    mandatory, optional = _contract(feed)
     missing = F.when(empty, mandatory).otherwise(F.filter(mandatory, lambda m: ~F.array_contains(names, m)))
     extra = F.when(empty, F.array().cast("array<string>")).otherwise(
         F.filter(names, lambda n: ~F.array_contains(mandatory, n) & ~F.array_contains(optional, n))
     )
     present_in_header_order = F.filter(names, lambda n: F.array_contains(mandatory, n))
     present_in_contract_order = F.filter(mandatory, lambda m: F.array_contains(names, m))
-    in_order = F.when(empty, F.lit(True)).otherwise(present_in_header_order == present_in_contract_order)
+    return missing, extra, F.when(empty, F.lit(True)).otherwise(present_in_header_order == present_in_contract_order)
+
+
+def check_headers(files: DataFrame, line_stats: DataFrame) -> DataFrame:
+    """Per delivered file: missing and extra columns, order, case, emptiness and type failures."""
+    empty = F.col("header").isNull()
+    missing, extra, in_order = column_findings(F.col("feed"), header_names(F.col("header")), empty)
     exact_case = F.when(empty, F.lit(True)).otherwise(F.col("header") == F.lower(F.col("header")))
     stats = line_stats.select("file_id", "type_failures")
     return files.join(stats, "file_id", "left").select(
@@ -100,6 +104,35 @@ def check_headers(files: DataFrame, line_stats: DataFrame) -> DataFrame:
     )
 
 
+# Types that a Parquet delivery must have; all other columns are free.
+PARQUET_TYPES = {"price": "bigint", "created_at": "date", "updated_at": "date", "contact_timestamp": "timestamp"}
+
+
+def check_parquet_headers(schemas: DataFrame) -> DataFrame:
+    """Per delivered Parquet file: columns against the feed's contract, and columns of a wrong type.
+
+    ``schemas`` is the table of :func:`leadlens.sources.parquet_files.file_schemas`. A file
+    that cannot be read misses all columns. Of a repeated name the first column counts; a
+    column without any value has no wrong type.
+    """
+    names = F.transform("columns", lambda c: F.lower(F.trim(c["name"])))
+    table = schemas.withColumn("names", names)
+    missing, extra, in_order = column_findings(F.col("feed"), F.col("names"), ~F.col("readable"))
+    mandatory, _ = _contract(F.col("feed"))
+    expected = F.create_map(*[F.lit(x) for pair in PARQUET_TYPES.items() for x in pair])
+    stored = lambda name: F.get("columns", F.array_position("names", name).cast("int") - 1)["type"]
+    wrong = F.filter(mandatory, lambda m: F.coalesce(~stored(m).isin("void") & (stored(m) != F.try_element_at(expected, m)), F.lit(False)))
+    return table.select(
+        "file_path",
+        "readable",
+        missing.alias("missing_columns"),
+        extra.alias("extra_columns"),
+        in_order.alias("in_order"),
+        wrong.alias("wrong_types"),
+        (F.col("readable") & (F.size(missing) == 0) & (F.size(wrong) == 0)).alias("passed"),
+    )
+
+
 def control_folder_date(control_path: Column) -> Column:
     """Date segment of ``FEED/YYYY-MM-DD/SOURCE/control.json``."""
     return F.split(control_path, "/").getItem(1)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.operators import deliveries
+from leadlens.operators.contact_times import contact_times, undefined_zones
 from leadlens.plans.build import build_leads_mart
 from leadlens.plans.history import snapshot_step
 from leadlens.session import discard, materialize
@@ -30,6 +31,31 @@ class GateResult:
     gate: DataFrame
 
 
+def publish_verdicts(spark: SparkSession, files: DataFrame, controls: DataFrame, stats: DataFrame, root: str) -> DataFrame:
+    """Judge every delivery and keep the verdicts of the gate and of its three checks.
+
+    Each run adds a version to the tables under ``root/audit``, so earlier verdicts stay.
+    """
+    checks = {
+        "check_manifest": deliveries.check_manifest(files, controls, stats),
+        "check_headers": deliveries.check_headers(files, stats),
+        "check_volume": deliveries.check_volume(files, stats),
+    }
+    for name, verdicts in checks.items():
+        publish_table(verdicts, f"{root}/audit/{name}")
+    stored = [read_published(spark, f"{root}/audit/{name}") for name in checks]
+    publish_table(deliveries.gate_deliveries(files, *stored), f"{root}/audit/gate")
+    return read_published(spark, f"{root}/audit/gate")
+
+
+def publish_contact_times(spark: SparkSession, contact_rows: DataFrame, files: DataFrame, zones: DataFrame, root: str) -> DataFrame:
+    """Store the exact moment of every lead, and per sender how many lines have no defined zone."""
+    publish_table(contact_times(contact_rows, files, zones), f"{root}/contact_times")
+    times = read_published(spark, f"{root}/contact_times")
+    publish_table(undefined_zones(times), f"{root}/undefined_zones")
+    return times
+
+
 def validate_and_gate(
     spark: SparkSession,
     files: DataFrame,
@@ -41,21 +67,9 @@ def validate_and_gate(
 ) -> GateResult:
     """Run all delivery checks, store them, and store admitted and quarantined rows under ``root``."""
     stats = materialize(deliveries.file_statistics(listing_rows, contact_rows), "file-statistics")
-    headers = deliveries.check_headers(files, stats)
-    manifest = deliveries.check_manifest(files, controls, stats)
-    volume = deliveries.check_volume(files, stats)
-    checks = {
-        "check_headers": headers,
-        "check_manifest": manifest,
-        "check_volume": volume,
-        "check_row_contract": deliveries.check_row_contract(stats),
-        "check_delivery_sla": deliveries.check_delivery_sla(files, sources),
-    }
-    for name, df in checks.items():
-        publish_table(df, f"{root}/audit/{name}")
-    stored = [read_published(spark, f"{root}/audit/{name}") for name in ("check_manifest", "check_headers", "check_volume")]
-    publish_table(deliveries.gate_deliveries(files, *stored), f"{root}/audit/gate")
-    gate = read_published(spark, f"{root}/audit/gate")
+    publish_table(deliveries.check_row_contract(stats), f"{root}/audit/check_row_contract")
+    publish_table(deliveries.check_delivery_sla(files, sources), f"{root}/audit/check_delivery_sla")
+    gate = publish_verdicts(spark, files, controls, stats, root)
     discard(stats)
     verdicts = deliveries.file_verdicts(files, gate)
     out = {}

@@ -510,10 +510,25 @@ def check_time_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def contact_times_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact moment of every lead; lines without a defined zone are reported per sender beside it."""
+    from leadlens.plans.daily import publish_contact_times
+    from leadlens.session import new_work_path
+
+    zones = check_time_zones(spark, tables_dir)
+    times = publish_contact_times(
+        spark, tables.contact_rows(spark, tables_dir), tables.delivery_files(spark, tables_dir), zones, new_work_path(spark, "contact-times")
+    )
+    return times.select("contact_id", "contact_timestamp", "contact_at", "zone_source", "landed_at")
+
+
 def gate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per delivery: admitted or quarantined, with the failing checks as reasons."""
+    """Per delivery: admitted or quarantined, with the failing checks as reasons; all checks are stored."""
+    from leadlens.plans.daily import publish_verdicts
+    from leadlens.session import new_work_path
+
     files, stats = _delivery_inputs(spark, tables_dir)
-    return _gate_of(files, tables.delivery_controls(spark, tables_dir), materialize(stats, "file-lines"))
+    return publish_verdicts(spark, files, tables.delivery_controls(spark, tables_dir), materialize(stats, "file-lines"), new_work_path(spark, "gate"))
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,10 +42,10 @@ def relative_path(full_path: Column) -> Column:
     return F.regexp_extract(full_path, r"([^/]+/[^/]+/[^/]+)$", 1)
 
 
-def list_delivered_files(spark: SparkSession, root: str, feed: str) -> DataFrame:
+def list_delivered_files(spark: SparkSession, root: str, feed: str, ending: str = ".csv") -> DataFrame:
     """Every file matching ``root/feed/*/*.csv``, zero-byte ones included: (path, file_path, size_bytes)."""
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{feed}/*/*.csv")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{feed}/*/*{ending}")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     statuses = fs.globStatus(pattern) or []
     rows = [(s.getPath().toString(), int(s.getLen())) for s in statuses if s.isFile()]
