@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlens.functions.metrics import ACTIVE_DAYS_AFTER_UPDATE, active_until
+from leadlens.functions.parse import parse_date_prefix
+from leadlens.functions.text import clean_enum, clean_text
 
 DEFAULT_DIMS = ("region", "property_type")
 
@@ -177,3 +179,39 @@ def listing_lifetime(
     out = active.join(leads, "listing_id", "left")
     n = F.coalesce(F.col("leads"), F.lit(0)).cast("long")
     return out.select(*keys, "active_days", n.alias("leads"), ratio_half_up(n, F.col("active_days")).alias("leads_per_active_day"))
+
+
+def withdrawn_intervals(events: DataFrame) -> DataFrame:
+    """Stretches of days ``[start, end]`` on which each listing is off the market, from raw status notices.
+
+    Notices of other kinds than ``withdrawn`` and ``relisted``, and those without an id or a
+    date, do not count. On a day with both a listing is withdrawn. ``end`` is NULL while no
+    relisting follows.
+    """
+    status = clean_enum("status")
+    notices = (
+        events.select(clean_text("listing_id").alias("listing_id"), parse_date_prefix("status_date").alias("start"), status.alias("status"))
+        .where(F.col("status").isin("withdrawn", "relisted") & F.col("listing_id").isNotNull() & F.col("start").isNotNull())
+        .groupBy("listing_id", "start")
+        .agg(F.bool_or(F.col("status") == "withdrawn").alias("withdrawn"))
+    )
+    following = F.lead("start").over(Window.partitionBy("listing_id").orderBy("start"))
+    return notices.withColumn("end", F.date_sub(following, 1)).where("withdrawn").select("listing_id", "start", "end")
+
+
+def withdrawn_listing_counts(
+    listings: DataFrame, events: DataFrame, hi: dt.date | None, dims: tuple[str, ...] = DEFAULT_DIMS, days: int = ACTIVE_DAYS_AFTER_UPDATE
+) -> DataFrame:
+    """Distinct listings per (metric_date, dims) that count as active but are off the market that day.
+
+    Both sides are few intervals per listing, so no day-by-day rows are made. Only cells
+    with such a listing appear.
+    """
+    active = activity_intervals(listings, ("listing_id", *dims), hi, days)
+    off = withdrawn_intervals(events).select("listing_id", F.col("start").alias("off_start"), F.col("end").alias("off_end"))
+    both = (
+        active.join(off, "listing_id")
+        .select("listing_id", *dims, F.greatest("start", "off_start").alias("start"), F.least("end", "off_end").alias("end"))
+        .where(F.col("start") <= F.col("end"))
+    )
+    return count_intervals(both, dims, "withdrawn_listing_count")

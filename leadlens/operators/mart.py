@@ -18,9 +18,13 @@ from leadlens.operators.activity import (
     DEFAULT_DIMS,
     active_listing_counts,
     active_listings_by_day,
+    activity_intervals,
+    count_intervals,
     date_bounds_values,
+    withdrawn_listing_counts,
 )
-from leadlens.operators.leads import SKETCH_LG_K, lead_counts
+from leadlens.operators.leads import SKETCH_LG_K, attribute_leads, lead_counts
+
 
 def join_supply_demand(active: DataFrame, leads: DataFrame, dims: tuple[str, ...]) -> DataFrame:
     """Left join of active counts to lead counts on (metric_date, dims); missing leads are 0."""
@@ -56,6 +60,77 @@ def leads_mart(
     return join_supply_demand(active, leads, dims)
 
 
+def leads_mart_with_withdrawals(
+    listings: DataFrame,
+    contacts: DataFrame,
+    events: DataFrame,
+    dims: tuple[str, ...] = DEFAULT_DIMS,
+    days: int = ACTIVE_DAYS_AFTER_UPDATE,
+    bounds: tuple[dt.date | None, dt.date | None] | None = None,
+) -> DataFrame:
+    """The rows of :func:`leads_mart`, their active listings split by real market status.
+
+    ``events`` are raw status notices. Listings withdrawn on a day are counted apart and leave
+    the ratio, which is NULL where none is left.
+    """
+    bounds = bounds if bounds is not None else date_bounds_values(listings, contacts)
+    keys = ("metric_date", *dims)
+    off = withdrawn_listing_counts(listings, events, bounds[1], dims, days).select(*[F.col(k).alias(f"_off_{k}") for k in keys], "withdrawn_listing_count")
+    whole = leads_mart(listings, contacts, dims, days, bounds)
+    joined = whole.join(off, [whole[k].eqNullSafe(off[f"_off_{k}"]) for k in keys], "left")
+    withdrawn = zero_fill("withdrawn_listing_count").cast("long")
+    left = F.col("active_listing_count") - withdrawn
+    return joined.select(
+        *[whole[k] for k in keys],
+        left.alias("active_listing_count"),
+        withdrawn.alias("withdrawn_listing_count"),
+        "leads_count",
+        ratio_half_up("leads_count", left).alias("leads_per_active_listing"),
+    )
+
+
+def monthly_summary(
+    listings: DataFrame,
+    contacts: DataFrame,
+    days: int = ACTIVE_DAYS_AFTER_UPDATE,
+    bounds: tuple[dt.date | None, dt.date | None] | None = None,
+) -> DataFrame:
+    """Distinct listings and leads per month by segment, region, property type and overall.
+
+    Listings and leads of different days and segments can be the same, so none of these
+    figures can be added up from the daily mart. ``level`` names the grouping (segment,
+    region, property_type or all); columns outside it are NULL, and within it NULL is a group
+    of its own. Leads count where the daily mart counts them. A listing contributes one row
+    per month and segment, not one per day.
+    """
+    _, hi = bounds if bounds is not None else date_bounds_values(listings, contacts)
+    active = activity_intervals(listings, ("listing_id", *DEFAULT_DIMS), hi, days)
+    month = lambda day: F.trunc(day, "month")
+    months = F.explode(F.sequence(month("start"), month("end"), F.expr("interval 1 month")))
+    supply = _by_level(active.select(months.alias("month"), "listing_id", *DEFAULT_DIMS), "listing_id", "active_listing_count")
+    cells = count_intervals(active, DEFAULT_DIMS).select(F.col("metric_date").alias("contact_date"), *DEFAULT_DIMS)
+    counted = attribute_leads(contacts.where("contact_id is not null"), listings).join(cells, ["contact_date", *DEFAULT_DIMS], "left_semi")
+    demand = _by_level(counted.withColumn("month", month("contact_date")), "contact_id", "leads_count")
+    keys = ("month", "level", *DEFAULT_DIMS)
+    demand = demand.select(*[F.col(k).alias(f"_lead_{k}") for k in keys], "leads_count")
+    leads_count = zero_fill("leads_count")
+    return supply.join(demand, [supply[k].eqNullSafe(demand[f"_lead_{k}"]) for k in keys], "left").select(
+        *[supply[k] for k in keys],
+        "active_listing_count",
+        leads_count.alias("leads_count"),
+        ratio_half_up(leads_count, F.col("active_listing_count")).alias("leads_per_active_listing"),
+    )
+
+
+def _by_level(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Distinct ``key`` per month at each level of the segment."""
+    region, kind = (F.col(c) for c in DEFAULT_DIMS)
+    sets = [["month", region, kind], ["month", region], ["month", kind], ["month"]]
+    # A bit of the grouping number is set for each column that is left out.
+    level = F.element_at(F.array(*[F.lit(n) for n in ("segment", "region", "property_type", "all")]), F.grouping_id().cast("int") + 1)
+    return rows.groupingSets(sets, "month", *DEFAULT_DIMS).agg(level.alias("level"), F.countDistinct(key).alias(name)).where(F.col(name) > 0)
+
+
 def approx_active_listing_counts(
     listings: DataFrame,
     hi: dt.date | None,

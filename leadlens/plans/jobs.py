@@ -171,6 +171,18 @@ def leads_mart_by_furnished(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart.leads_mart(cur, stored_contacts_of(spark, tables_dir), ("region", "property_type", "furnished"))
 
 
+def leads_mart_with_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily mart with listings taken off the market counted apart."""
+    return mart.leads_mart_with_withdrawals(
+        stored_listings_of(spark, tables_dir), stored_contacts_of(spark, tables_dir), tables.listing_status_events(spark, tables_dir)
+    )
+
+
+def monthly_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly leads per active listing by segment, by region, by property type and overall."""
+    return mart.monthly_summary(stored_listings_of(spark, tables_dir), stored_contacts_of(spark, tables_dir))
+
+
 # ----------------------------------------------------------------------------
 # Reports over the mart
 

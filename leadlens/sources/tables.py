@@ -71,6 +71,9 @@ FEED_SOURCES_SCHEMA = T.StructType(
         T.StructField("onboarded_on", T.DateType()),
     ]
 )
+LISTING_STATUS_EVENTS_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("listing_id", "status", "status_date")] + [T.StructField("landed_at", T.TimestampType())]
+)
 
 SCHEMAS = {
     "listing_rows": LISTING_ROWS_SCHEMA,
@@ -78,6 +81,7 @@ SCHEMAS = {
     "delivery_files": DELIVERY_FILES_SCHEMA,
     "delivery_controls": DELIVERY_CONTROLS_SCHEMA,
     "feed_sources": FEED_SOURCES_SCHEMA,
+    "listing_status_events": LISTING_STATUS_EVENTS_SCHEMA,
 }
 
 
@@ -107,3 +111,7 @@ def delivery_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_sources")
+
+
+def listing_status_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "listing_status_events")
