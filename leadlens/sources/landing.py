@@ -4,10 +4,8 @@ Deliveries land as ``FEED/YYYY-MM-DD/SOURCE-NNN.csv``. Senders reorder, upper-ca
 drop or add columns, so every file is bound **by its own header**, ignoring case:
 
 1. the files are listed with the Hadoop file system (zero-byte files included);
-2. each file's header is its first line, read on the executors from the first
-   split of each file (``_metadata.file_block_start = 0``), unless the landing
-   registry already supplies it;
-3. data lines are parsed by Spark's CSV reader into positional columns, then
+2. each file's header is its first record, of which the executors read only the first bytes;
+3. data records are parsed by Spark's CSV reader into positional columns, then
    joined to their file's header (one row per file) and picked by name.
 
 Everything stays distributed; the driver only sees file names.
@@ -15,21 +13,35 @@ Everything stays distributed; the driver only sees file names.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlens.functions.parse import parse_iso_date
+from leadlens.session import materialize
+from leadlens.sources.opening import open_file
 from leadlens.sources.tables import CONTACT_COLUMNS, LISTING_COLUMNS, LISTING_OPTIONAL_COLUMNS
 
 FEED_COLUMNS = {"listings": LISTING_COLUMNS, "contacts": CONTACT_COLUMNS}
 # Columns that some senders add and raw tables always have, so that they can be promoted later.
 OPTIONAL_COLUMNS = {"listings": LISTING_OPTIONAL_COLUMNS, "contacts": ()}
-# Reader settings: doubled quotes, text kept exactly (no trimming), one record per line.
+# Files whose first bytes one task reads, about.
+FILES_PER_TASK = 200
+# Reader settings: doubled quotes, text kept exactly (no trimming), records that may hold line
+# breaks between quotes. An empty field is NULL, and quotes with nothing between are empty text.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "quote": '"',
     "escape": '"',
+    # What the reader puts in place of an empty field; the default cannot be told from empty text.
+    "nullValue": "\u0001",
+    "emptyValue": "",
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -54,27 +66,28 @@ def list_delivered_files(spark: SparkSession, root: str, feed: str, ending: str
 
 
 def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """(file_path, header) of each non-empty file: its first line, read from the file's first split.
+    """(file_path, names) of each file that is not empty: the fields of its first record, as written.
 
-    ``file_path`` is relative (``FEED/FOLDER/FILE``), so it matches whatever URI form
-    the listing gave.
+    Only the first bytes of each file are read, on the executors. ``file_path`` is relative
+    (``FEED/FOLDER/FILE``), so it matches whatever URI form the listing gave.
     """
-    schema = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("header", T.StringType())])
-    if not paths:
-        return spark.createDataFrame([], schema)
-    lines = spark.read.text(paths).select(
-        "value",
-        relative_path(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("_line"),
-    )
-    first_split = lines.where(F.col("block_start") == 0)
-    return first_split.groupBy("file_path").agg(F.min_by("value", "_line").alias("header"))
+
+    def first_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            names = []
+            for path in batch["path"]:
+                with open_file(path) as file:
+                    names.append(next(csv.reader(io.TextIOWrapper(file, "utf-8-sig", "replace", newline="")), None))
+            yield pd.DataFrame({"path": batch["path"], "names": names})
+
+    listed = spark.createDataFrame([(p,) for p in paths], "path string").repartition(len(paths) // FILES_PER_TASK + 1)
+    found = listed.mapInPandas(first_records, "path string, names array<string>").where("names is not null")
+    return materialize(found.select(relative_path(F.col("path")).alias("file_path"), "names"), "headers")
 
 
-def header_names(header: Column) -> Column:
-    """Header split on commas, names trimmed and lower-cased."""
-    return F.transform(F.split(header, ","), lambda x: F.lower(F.trim(x)))
+def column_names(names: Column | str = "names") -> Column:
+    """Names of a header trimmed and lower-cased, since senders write them in any case."""
+    return F.transform(names, lambda x: F.lower(F.trim(x)))
 
 
 def read_lines(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
@@ -93,7 +106,7 @@ def read_lines(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
 def bind_by_header(lines: DataFrame, headers: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Pick ``columns`` from positional lines by their file's header names; absent columns are NULL."""
     values = F.array(*[c for c in lines.columns if c.startswith("_c")])
-    named = lines.join(headers.select("file_path", header_names(F.col("header")).alias("_names")), "file_path", "inner")
+    named = lines.join(headers.select("file_path", column_names().alias("_names")), "file_path", "inner")
 
     def pick(name: str) -> Column:
         pos = F.array_position(F.col("_names"), F.lit(name))
@@ -109,23 +122,24 @@ def load_feed(
     paths: list[str] | None = None,
     headers: DataFrame | None = None,
     keep_optional: bool = False,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Raw lines of a feed's files, bound by header name: the feed's columns as text,
     ``data_date`` (the folder name as a date, else NULL) and ``file_path`` relative to ``root``.
 
-    ``paths`` limits the load to some files (e.g. those not loaded yet); ``headers``
-    (file_path, header) skips reading first lines when a registry already has them.
+    ``paths`` limits the load to some files (e.g. those not loaded yet); ``headers`` is the
+    table of :func:`file_headers`, if it is known already. ``also`` names further columns.
     ``keep_optional`` also keeps every other column that a header names (NULL where a file
     lacks it); one named like a column added here gets ``_delivered`` appended.
     """
     if paths is None:
         paths = [r["path"] for r in list_delivered_files(spark, root, feed).where(F.col("size_bytes") > 0).collect()]
     heads = headers if headers is not None else file_headers(spark, paths)
-    width = heads.agg(F.max(F.size(header_names(F.col("header"))))).first()[0] or 1
-    columns = FEED_COLUMNS[feed]
+    width = heads.agg(F.max(F.size("names"))).first()[0] or 1
+    columns = FEED_COLUMNS[feed] + also
     if keep_optional:
         columns += OPTIONAL_COLUMNS[feed]
-        delivered = heads.select(F.explode(header_names(F.col("header")))).distinct().collect()
+        delivered = heads.select(F.explode(column_names())).distinct().collect()
         columns += tuple(sorted({r[0] for r in delivered if r[0]} - {*columns}))
     _, folder = delivery_of(F.col("file_path"))
     bound = bind_by_header(read_lines(spark, paths, width), heads, columns)

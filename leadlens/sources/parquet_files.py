@@ -1,8 +1,7 @@
 """Schemas of delivered Parquet files, read from their footers.
 
 Senders write files on their own, so no common schema can be assumed. Each file's footer
-is read by itself on the executors; data pages stay unread. Files are opened with PyArrow,
-which reads local folders, HDFS, S3 and Google storage.
+is read by itself on the executors; data pages stay unread.
 """
 
 from __future__ import annotations
@@ -12,13 +11,10 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.sources.landing import list_delivered_files
-
-#: Files whose footers one task reads, about.
-FILES_PER_TASK = 200
+from leadlens.sources.landing import FILES_PER_TASK, list_delivered_files
+from leadlens.sources.opening import open_file
 
 
 def file_schemas(spark: SparkSession, root: str, feed: str) -> DataFrame:
@@ -41,13 +37,7 @@ def file_schemas(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 def footer_columns(uri: str) -> list[dict] | None:
     """Names and types of a Parquet file's columns; None if it is no whole Parquet file."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        uri = "/" + rest.lstrip("/")
-    elif scheme in ("s3a", "s3n"):
-        uri = "s3:" + rest
-    store, path = FileSystem.from_uri(uri)
-    with store.open_input_file(path) as file:
+    with open_file(uri) as file:
         try:
             return [{"name": f.name, "type": type_name(f.type)} for f in pq.read_schema(file)]
         except pa.ArrowInvalid:

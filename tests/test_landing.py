@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from leadlens.sources import landing, loads
+from leadlens.sources.store import read_published
 
 HEADER = "listing_id,property_type,city,region,price,created_at,updated_at,agent_id"
 
@@ -13,7 +14,7 @@ HEADER = "listing_id,property_type,city,region,price,created_at,updated_at,agent
 def write(root, rel, text):
     path = os.path.join(root, rel)
     os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8") as out:
+    with open(path, "w", encoding="utf-8", newline="") as out:
         out.write(text)
 
 
@@ -55,8 +56,35 @@ def test_recorded_ingest_loads_each_file_once(spark):
     assert loads.ingest_feed(spark, root, "listings", f"{store}/raw", f"{store}/history").count() == 5
 
 
-def test_strict_load_aborts_whole_deliveries(spark):
-    loaded, aborted = loads.load_strict_by_name(spark, landing_area())
+def test_quoted_names_and_line_breaks(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    names = ",".join(f'"{n}"' for n in [*HEADER.upper().split(","), 'Address, ""full""'])
+    records = ['"L1","house","A ""b"", c","line one\nline two","","2024-01-01",,"A1","x\r\ny"', '"L2"," House ","","R","1",,,"A2","\n"']
+    write(root, "listings/2024-01-01/s1-001.csv", "\ufeff" + "\n".join([names, *records]) + "\n")
+    # Windows line ends, and a header without any record or final line break.
+    write(root, "listings/2024-01-01/s1-002.csv", "\r\n".join([HEADER, "L3,house,C,R,1,2024-01-01,2024-01-02,A3", ""]))
+    write(root, "listings/2024-01-01/s1-003.csv", '"listing_id"')
+    loaded = landing.load_feed(spark, root, "listings", also=('address, "full"',))
+    rows = {r[0]: tuple(r)[1:9] for r in loaded.collect()}
+    assert rows == {
+        "L1": ("house", 'A "b", c', "line one\nline two", "", "2024-01-01", None, "A1", "x\r\ny"),
+        "L2": (" House ", "", "R", "1", None, None, "A2", "\n"),
+        "L3": ("house", "C", "R", "1", "2024-01-01", "2024-01-02", "A3", None),
+    }
+
+
+def test_skipped_lines_are_counted_per_file(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    write(root, "contacts/2024-01-01/s1-001.csv", "contact_id,listing_id,contact_source,contact_timestamp\nC1,L1,paid,2024-01-01 10:00:00\nC2,L1,paid,soon\nC3,L1,paid,\nC4,L1,paid,\"\"\n")
+    loaded, skipped = loads.load_skip_errors(spark, root, str(tmp_path / "skipped"))
+    assert sorted(r["contact_id"] for r in loaded.collect()) == ["C1", "C3"]
+    assert [tuple(r) for r in read_published(spark, str(tmp_path / "skipped")).collect()] == [("contacts/2024-01-01/s1-001.csv", 2)]
+
+
+def test_strict_load_aborts_whole_deliveries(spark, tmp_path):
+    loaded, _ = loads.load_strict_by_name(spark, landing_area(), str(tmp_path / "aborted"))
+    aborted = read_published(spark, str(tmp_path / "aborted"))
+    assert "listings/2024-01-03/s2-001.csv: missing column updated_at" in {r["first_error"] for r in aborted.collect()}
     assert sorted(r["listing_id"] for r in loaded.collect()) == ["L1", "L2"]
     assert sorted((r["source_code"], r["folder"]) for r in aborted.collect()) == [("s1", "2024-01-03"), ("s2", "2024-01-03")]
 
