@@ -87,6 +87,13 @@ def snapshot_history(
     return versions if closed is None else closed.unionByName(versions)
 
 
+def run_changes(history: DataFrame) -> DataFrame:
+    """What each run did, by ``run_date``: a row per version that it opened (still open) or closed."""
+    opened = history.withColumns({"valid_to": F.lit(None).cast("timestamp_ntz"), "run_date": F.to_date("valid_from")})
+    closed = history.where("valid_to is not null").withColumn("run_date", F.to_date("valid_to"))
+    return opened.unionByName(closed)
+
+
 def listing_history_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The version of every listing valid at ``as_of``; listings first seen later are absent."""
     t = F.lit(as_of).cast("timestamp_ntz")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadlens.functions.parse import date_from_clean, parse_flag, price_from_clean, timestamp_from_clean
 from leadlens.functions.text import clean_enum, clean_text
@@ -23,6 +24,11 @@ STAGED_LISTING_COLUMNS = (
     "agent_id",
 )
 
+# Their types.
+STAGED_LISTING_FIELDS = [
+    T.StructField(c, {"price": T.LongType(), "created_at": T.DateType(), "updated_at": T.DateType()}.get(c, T.StringType())) for c in STAGED_LISTING_COLUMNS
+]
+
 
 def _cleaned_listing_text() -> list:
     """First pass: every listing text column trimmed (property type also lower-cased)."""

@@ -1,41 +1,68 @@
 """Stored type-2 listing history: replay, resume and as-was jobs.
 
-The history is one published table under ``ROOT/history`` with three kinds of rows:
+The state is one table in buckets by listing id under ``ROOT/history``, with three kinds of rows:
 
 * ``row``: every distinct listing row of every run, the source of all else,
 * ``version``: the history of versions that follows from them,
 * ``skipped``: keys skipped in a run because their rows disagreed.
 
-All three are committed together, so a stopped step leaves no trace and can be repeated.
+All three are committed together, so a stopped step leaves no trace and can be repeated; a step
+rewrites only the buckets of its listings. ``ROOT/runs`` holds what each run opened and closed,
+from which the history can be read as it was after any run.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadlens.operators import history as hist
-from leadlens.operators.staging import STAGED_LISTING_COLUMNS, stage_listings
+from leadlens.operators.staging import STAGED_LISTING_COLUMNS, STAGED_LISTING_FIELDS, stage_listings
 from leadlens.session import discard, materialize
-from leadlens.sources.store import publish_table, published_versions, read_published
+from leadlens.sources.buckets import bucket_versions, merge_buckets, read_buckets, touched_buckets
+from leadlens.sources.store import overwrite_partitions, partition_values, publish_table, read_published
 
 ROW_COLUMNS = (*STAGED_LISTING_COLUMNS, "run_date")
 SKIPPED_COLUMNS = ("listing_id", "run_date", "rows")
+VALID = [T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType())]
+STATE = T.StructType([*STAGED_LISTING_FIELDS, T.StructField("run_date", T.DateType()), *VALID, T.StructField("rows", T.LongType()), T.StructField("kind", T.StringType())])
+RUNS = T.StructType([*STAGED_LISTING_FIELDS, *VALID, T.StructField("run_date", T.DateType())])
+KINDS = {"row": ROW_COLUMNS, "version": hist.HISTORY_COLUMNS, "skipped": SKIPPED_COLUMNS}
 
 
-def _stored(spark: SparkSession, root: str, kind: str, columns: tuple[str, ...]) -> DataFrame | None:
-    stored = read_published(spark, f"{root}/history")
-    return None if stored is None else stored.where(F.col("kind") == kind).select(*columns)
+def _of_kind(state: DataFrame, kind: str) -> DataFrame:
+    return state.where(F.col("kind") == kind).select(*KINDS[kind])
 
 
-def stored_history(spark: SparkSession, root: str) -> DataFrame | None:
-    """All versions so far, or None before the first run."""
-    return _stored(spark, root, "version", hist.HISTORY_COLUMNS)
+def stored_history(spark: SparkSession, root: str) -> DataFrame:
+    """All versions so far."""
+    return _of_kind(read_buckets(spark, f"{root}/history", STATE), "version")
 
 
-def skipped_keys(spark: SparkSession, root: str) -> DataFrame | None:
+def skipped_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys skipped for conflicting rows: (listing_id, run_date, rows)."""
-    return _stored(spark, root, "skipped", SKIPPED_COLUMNS)
+    return _of_kind(read_buckets(spark, f"{root}/history", STATE), "skipped")
+
+
+def history_after(spark: SparkSession, root: str, run: dt.date) -> DataFrame:
+    """The history as it was after the run of a day: later versions and closings are left out."""
+    changes = spark.read.schema(RUNS).parquet(f"{root}/runs").where(F.col("run_date") <= F.lit(run))
+    latest = changes.groupBy("listing_id", "valid_from").agg(F.max_by(F.struct(*hist.HISTORY_COLUMNS), F.struct("run_date", F.col("valid_to").isNotNull())).alias("v"))
+    return latest.select("v.*")
+
+
+def _apply(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """State of some buckets after new run rows: the listings that got some are derived again from all of theirs."""
+    touched = fresh.select("listing_id").distinct()
+    everything = _of_kind(stored, "row").unionByName(fresh)
+    accepted, conflicts = hist.run_sources(everything.join(touched, "listing_id", "left_semi"), "run_date")
+    kept = stored.where("kind != 'row'").join(touched, "listing_id", "left_anti")
+    parts = {"row": everything, "version": hist.snapshot_history(accepted), "skipped": conflicts}
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [kept, *[part.withColumn("kind", F.lit(kind)) for kind, part in parts.items()]])
 
 
 def snapshot_step(
@@ -54,41 +81,44 @@ def snapshot_step(
     late rows of an earlier one end up as if all had been there at once. Repeating rows
     changes nothing. Returns the stored history.
     """
-    staged = staged if staged is not None else stage_listings(raw_listings)
-    rows = hist.run_rows(staged, run_col)
-    known = _stored(spark, root, "row", ROW_COLUMNS)
-    if known is not None:
-        rows = rows.subtract(known)
+    rows = materialize(hist.run_rows(staged if staged is not None else stage_listings(raw_listings), run_col), "run-rows")
+    state = f"{root}/history"
+    known = read_buckets(spark, state, STATE, only=touched_buckets(spark, state, rows, "listing_id"))
+    new = rows.subtract(_of_kind(known, "row"))
     if max_runs is not None:
-        until = rows.select("run_date").distinct().orderBy("run_date").limit(max_runs).agg(F.max("run_date").alias("d")).first()["d"]
-        rows = rows.where(F.col("run_date") <= F.lit(until))
-    fresh = materialize(rows, "new-runs")
-    if known is not None and fresh.isEmpty():
-        discard(fresh)
-        return stored_history(spark, root)
-    touched = fresh.select("listing_id").distinct()
-    everything = fresh if known is None else known.unionByName(fresh)
-    accepted, conflicts = hist.run_sources(everything.join(touched, "listing_id", "left_semi"), "run_date")
-    parts = {"row": everything, "version": hist.snapshot_history(accepted), "skipped": conflicts}
-    if known is not None:
-        for kind, before in (("version", stored_history(spark, root)), ("skipped", skipped_keys(spark, root))):
-            parts[kind] = parts[kind].unionByName(before.join(touched, "listing_id", "left_anti"))
-    state = None
-    for kind, part in parts.items():
-        part = part.withColumn("kind", F.lit(kind))
-        state = part if state is None else state.unionByName(part, allowMissingColumns=True)
-    publish_table(state, f"{root}/history")
+        until = new.select("run_date").distinct().orderBy("run_date").limit(max_runs).agg(F.max("run_date").alias("d")).first()["d"]
+        new = new.where(F.col("run_date") <= F.lit(until))
+    fresh = materialize(new, "new-runs")
+    # Where a step was stopped between the two tables, the next one makes up for its runs.
+    unfinished = read_published(spark, f"{root}/unfinished")
+    starts = [t.agg(F.min("run_date")).first()[0] for t in (fresh, unfinished) if t is not None]
+    since = min((d for d in starts if d is not None), default=None)
+    if since is not None:
+        publish_table(spark.createDataFrame([(since,)], "run_date date"), f"{root}/unfinished")
+        merge_buckets(spark, state, fresh, "listing_id", STATE, _apply)
+        _store_runs(spark, root, since)
+        publish_table(spark.createDataFrame([(None,)], "run_date date"), f"{root}/unfinished")
     discard(fresh)
+    discard(rows)
     return stored_history(spark, root)
 
 
+def _store_runs(spark: SparkSession, root: str, since: dt.date) -> None:
+    """Store again what each run from ``since`` on opened and closed; earlier runs stay as they are."""
+    changes = materialize(hist.run_changes(stored_history(spark, root)).where(F.col("run_date") >= F.lit(since)), "run-changes")
+    runs = {str(r[0]) for r in changes.select("run_date").distinct().collect()}
+    gone = tuple(d for d in partition_values(spark, f"{root}/runs", "run_date") if d >= str(since) and d not in runs)
+    overwrite_partitions(changes.repartition("run_date"), f"{root}/runs", "run_date", clear=gone)
+    discard(changes)
+
+
 def replay_history(spark: SparkSession, raw_listings: DataFrame, root: str, runs_per_step: int = 1) -> DataFrame:
     """Replay all runs, storing a new history version after every ``runs_per_step`` runs.
 
     A stopped replay goes on after its last stored version.
     """
     while True:
-        before = published_versions(spark, f"{root}/history")
+        before = bucket_versions(spark, f"{root}/history")
         history = snapshot_step(spark, raw_listings, root, max_runs=runs_per_step)
-        if published_versions(spark, f"{root}/history") == before:
+        if bucket_versions(spark, f"{root}/history") == before:
             return history

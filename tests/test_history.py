@@ -10,7 +10,7 @@ import pytest
 from rows import listing_rows
 
 from leadlens.operators import history
-from leadlens.plans.history import skipped_keys, snapshot_step
+from leadlens.plans.history import history_after, skipped_keys, snapshot_step
 
 D = dt.date
 T = dt.datetime
@@ -81,11 +81,11 @@ def test_as_of_and_price_changes(spark):
 
 def test_run_at_a_time_replay_stores_each_run(spark):
     from leadlens.plans.history import replay_history
-    from leadlens.sources.store import published_versions
+    from leadlens.sources.buckets import bucket_versions
 
     root = tempfile.mkdtemp(prefix="history-")
     assert versions(replay_history(spark, three_runs(spark), root, runs_per_step=1)) == EXPECTED
-    assert published_versions(spark, f"{root}/history") == [1, 2, 3]
+    assert bucket_versions(spark, f"{root}/history") == [1, 2, 3]
 
 
 def test_rows_in_any_order_give_the_same_history(spark):
@@ -108,8 +108,24 @@ def test_a_step_stopped_before_its_commit_can_be_repeated(spark, monkeypatch):
     def stopped(*_):
         raise RuntimeError("stopped")
 
-    with monkeypatch.context() as patch:
-        patch.setattr(plan, "publish_table", stopped)
-        with pytest.raises(RuntimeError):
-            snapshot_step(spark, raw, root)
+    for part in ("merge_buckets", "_store_runs"):
+        with monkeypatch.context() as patch:
+            patch.setattr(plan, part, stopped)
+            with pytest.raises(RuntimeError):
+                snapshot_step(spark, raw, root)
     assert versions(snapshot_step(spark, raw, root)) == EXPECTED
+    assert versions(history_after(spark, root, D(2024, 1, 3))) == EXPECTED
+
+
+def test_the_history_after_each_run_stays_readable(spark):
+    raw = three_runs(spark)
+    days = [D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 3)]
+    whole, stepwise = (tempfile.mkdtemp(prefix="history-") for _ in range(2))
+    snapshot_step(spark, raw, whole)
+    for day in days:
+        after = versions(snapshot_step(spark, raw.where(raw.feed_date <= day), stepwise))
+        assert versions(history_after(spark, whole, day)) == versions(history_after(spark, stepwise, day)) == after
+    # A late row of an earlier run changes that run and the following ones.
+    late = raw.where("feed_date = '2024-01-01' AND listing_id = 'b'").replace("b", "late", "listing_id")
+    snapshot_step(spark, late, stepwise)
+    assert [len(versions(history_after(spark, stepwise, day))) for day in days] == [4, 7, 7]
