@@ -59,13 +59,17 @@ def remove_shared_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("lines").alias("_lines"))
     )
     drops = materialize(drops, "shared-blocks")
-    own = [docs[c] for c in docs.columns if c not in (text_col, "removed_lines")]
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(split(docs[text_col])) - 1), "_lines"), lambda i: F.get(split(docs[text_col]), i))
-    text = F.when(F.col("_lines").isNull(), docs[text_col]).otherwise(F.array_join(kept, "\n"))
+    # The rows travel whole, so that their columns may have any name.
+    name = lambda c: F.col(f"`{c}`")
+    rows = docs.select(F.struct(*[name(c) for c in docs.columns]).alias("row"), name(id_col).cast("long").alias("_id"), F.xxhash64(name(text_col)).alias("_version"))
+    field = lambda c: F.col("row").getField(c)
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(split(field(text_col))) - 1), "_lines"), lambda i: F.get(split(field(text_col)), i))
+    text = F.when(F.col("_lines").isNull(), field(text_col)).otherwise(F.array_join(kept, "\n"))
     # Merged at every size, so that growing tables meet no other plan than small ones.
-    return docs.join(drops.hint("merge"), (docs[id_col].cast("long") == F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_version")), "left").select(
-        *own, text.alias(text_col), F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("removed_lines")
-    ).select(*docs.drop("removed_lines").columns, "removed_lines")
+    return rows.join(drops.hint("merge"), ["_id", "_version"], "left").select(
+        *[(text if c == text_col else field(c)).alias(c) for c in docs.columns if c != "removed_lines"],
+        F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("removed_lines"),
+    )
 
 
 def _partners(lines: DataFrame, block_chars: int) -> DataFrame:
