@@ -310,7 +310,8 @@ def check_delivery_sla(files: DataFrame, sources: DataFrame) -> DataFrame:
 
     The deadline of day d is ``deadline_hour``:00 on d + 1, wall-clock in the sender's
     time zone; landing times are instants. Folders not named ``YYYY-MM-DD`` are
-    reported once each as misnamed. The sender registry is a fixed, small table.
+    reported once each as misnamed. The sender registry is a fixed, small table. A sender
+    missing from it has agreed on no deadline, so whatever it delivers counts as late.
     """
     with_day = files.select("feed", "source_code", "folder_date", "landed_at", parse_iso_date("folder_date").alias("data_date"))
     dated = with_day.where(F.col("data_date").isNotNull())

@@ -7,6 +7,7 @@ import tempfile
 
 from leadlens.sources import landing, loads
 from leadlens.sources.store import read_published
+from leadlens.streaming import jobs
 
 HEADER = "listing_id,property_type,city,region,price,created_at,updated_at,agent_id"
 
@@ -115,3 +116,14 @@ def test_wide_files_and_unknown_columns_load_whole(spark):
     raw = {r["listing_id"]: r for r in loads.ingest_feed(spark, root, "listings", f"{store}/raw", f"{store}/history").collect()}
     assert (raw["L7"]["energy_class"], raw["L7"]["extra60"], raw["L7"]["agent_id"]) == ("B", "60", "A7")
     assert raw["L1"]["energy_class"] is None
+
+
+def test_streamed_files_load_once_across_restarts(spark, tmp_path):
+    root, target, checkpoint = landing_area(), str(tmp_path / "raw"), str(tmp_path / "checkpoint")
+    for day in ("2024-01-07", "2024-01-08", None):
+        jobs.start_feed_ingest(spark, root, "listings", target, checkpoint).awaitTermination()
+        if day:
+            write(root, f"listings/{day}/s1-001.csv", f'"listing_id",price\n"L{day}","1\n2"\n')
+    rows = jobs.batches_table(spark, target).select("listing_id", "price").collect()
+    new = [("L2024-01-07", "1\n2"), ("L2024-01-08", "1\n2")]
+    assert sorted(map(tuple, rows)) == [("L1", "100"), ("L2", "200"), *new, ("L3", "300"), ("L4", "n/a")]
