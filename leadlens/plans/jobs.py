@@ -361,6 +361,21 @@ def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.listing_price_changes(history_of(spark, tables_dir))
 
 
+def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's leads in the 14 days before and from every change of its price."""
+    from leadlens.operators import prices
+
+    return prices.price_change_effect(history_of(spark, tables_dir), stored_contacts_of(spark, tables_dir), 14)
+
+
+def monthly_asking_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median asking price per month, region and property type."""
+    from leadlens.operators import prices
+
+    latest = tables.listing_rows(spark, tables_dir).agg(F.max("feed_date")).first()[0]
+    return prices.monthly_asking_prices(history_of(spark, tables_dir), latest)
+
+
 def attribute_leads_as_was(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lead with the listing attributes valid at its timestamp."""
     from leadlens.operators import history
