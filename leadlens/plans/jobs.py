@@ -429,6 +429,14 @@ def build_leads_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def build_trusted_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and leads that pass every data test, in a fresh folder; returns the leads."""
+    from leadlens.plans.trusted import build_trusted_tables as build
+    from leadlens.session import new_work_path
+
+    return build(spark, tables.listing_rows(spark, tables_dir), tables.contact_rows(spark, tables_dir), new_work_path(spark, "trusted"))
+
+
 def build_named_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All models under their names, the mart in a fresh folder; returns each one's kind and row count."""
     from leadlens.plans.build import build_named_relations as build
