@@ -72,3 +72,73 @@ def test_quoted_names_and_line_breaks(spark):
         "L2": (" House ", "", "R", "1", None, None, "A2", "\n"),
         "L3": ("house", "C", "R", "1", "2024-01-01", "2024-01-02", "A3", None),
     }
+
+
+def test_skipped_lines_are_counted_per_file(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    write(root, "contacts/2024-01-01/s1-001.csv", "contact_id,listing_id,contact_source,contact_timestamp\nC1,L1,paid,2024-01-01 10:00:00\nC2,L1,paid,soon\nC3,L1,paid,\nC4,L1,paid,\"\"\n")
+    loaded, skipped = loads.load_skip_errors(spark, root, str(tmp_path / "skipped"))
+    assert sorted(r["contact_id"] for r in loaded.collect()) == ["C1", "C3"]
+    assert [tuple(r) for r in read_published(spark, str(tmp_path / "skipped")).collect()] == [("contacts/2024-01-01/s1-001.csv", 2)]
+
+
+def test_strict_load_aborts_whole_deliveries(spark, tmp_path):
+    loaded, _ = loads.load_strict_by_name(spark, landing_area(), str(tmp_path / "aborted"))
+    aborted = read_published(spark, str(tmp_path / "aborted"))
+    assert "listings/2024-01-03/s2-001.csv: missing column updated_at" in {r["first_error"] for r in aborted.collect()}
+    assert sorted(r["listing_id"] for r in loaded.collect()) == ["L1", "L2"]
+    assert sorted((r["source_code"], r["folder"]) for r in aborted.collect()) == [("s1", "2024-01-03"), ("s2", "2024-01-03")]
+
+
+def test_dry_run_lists_errors(spark):
+    errors = {(r["file_path"], r["column_name"], r["value"], r["error"]): r["n"] for r in loads.load_dry_run(spark, landing_area()).collect()}
+    assert errors[("listings/2024-01-03/s2-001.csv", "updated_at", None, "missing_column")] == 1
+    assert errors[("listings/2024-01-03/s1-001.csv", "price", "n/a", "bad_value")] == 1
+    assert sum(1 for k in errors if k[0] == "listings/latest/s3-001.csv") == 8
+
+
+def test_raw_table_keeps_new_columns(spark):
+    root = landing_area()
+    store = tempfile.mkdtemp(prefix="raw-")
+    loads.ingest_feed(spark, root, "listings", f"{store}/raw", f"{store}/history")
+    write(root, "listings/2024-01-05/s1-001.csv", HEADER + ",furnished_flag\nL6,house,C,R,1,2024-01-05,2024-01-05,A6,yes\n")
+    raw = {r["listing_id"]: r for r in loads.ingest_feed(spark, root, "listings", f"{store}/raw", f"{store}/history").collect()}
+    assert raw["L6"]["furnished_flag"] == "yes" and raw["L1"]["furnished_flag"] is None
+
+
+def test_wide_files_and_unknown_columns_load_whole(spark):
+    root = landing_area()
+    store = tempfile.mkdtemp(prefix="raw-")
+    loads.ingest_feed(spark, root, "listings", f"{store}/raw", f"{store}/history")
+    # A made-up delivery of 70 columns with the mandatory ones at the end.
+    extra = [f"extra{i}" for i in range(61)]
+    write(root, "listings/2024-01-06/s1-001.csv", ",".join([*extra, "energy_class", HEADER]) + "\n" + ",".join([*map(str, range(61)), "B", "L7,house,C,R,1,2024-01-06,2024-01-06,A7"]) + "\n")
+    raw = {r["listing_id"]: r for r in loads.ingest_feed(spark, root, "listings", f"{store}/raw", f"{store}/history").collect()}
+    assert (raw["L7"]["energy_class"], raw["L7"]["extra60"], raw["L7"]["agent_id"]) == ("B", "60", "A7")
+    assert raw["L1"]["energy_class"] is None
+
+
+def test_streamed_files_load_once_across_restarts(spark, tmp_path):
+    root, target, checkpoint = landing_area(), str(tmp_path / "raw"), str(tmp_path / "checkpoint")
+    for day in ("2024-01-07", "2024-01-08", None):
+        jobs.start_feed_ingest(spark, root, "listings", target, checkpoint).awaitTermination()
+        if day:
+            write(root, f"listings/{day}/s1-001.csv", f'"listing_id",price\n"L{day}","1\n2"\n')
+    rows = jobs.batches_table(spark, target).select("listing_id", "price").collect()
+    new = [("L2024-01-07", "1\n2"), ("L2024-01-08", "1\n2")]
+    assert sorted(map(tuple, rows)) == [("L1", "100"), ("L2", "200"), *new, ("L3", "300"), ("L4", "n/a")]
+
+
+def test_dry_run_reads_each_file_once(spark, capsys):
+    loads.load_dry_run(spark, landing_area()).explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
+
+
+def test_skipped_lines_are_parsed_once(spark, capsys):
+    root = tempfile.mkdtemp(prefix="landing-")
+    write(root, "contacts/2024-01-01/s1-001.csv", "contact_id,listing_id,contact_source,contact_timestamp\nC1,L1,paid,2024-01-01 10:00\nC2,L1,paid,soon\nC3,L1,paid,\n")
+    loaded, skipped = loads.load_skip_errors(spark, root, tempfile.mkdtemp(prefix="report-"))
+    assert {r["contact_id"] for r in loaded.collect()} == {"C1", "C3"}
+    assert [r["skipped_lines"] for r in skipped.collect()] == [1]
+    loaded.explain()
+    assert "FileScan csv" not in capsys.readouterr().out
