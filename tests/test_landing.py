@@ -142,3 +142,18 @@ def test_skipped_lines_are_parsed_once(spark, capsys):
     assert [r["skipped_lines"] for r in skipped.collect()] == [1]
     loaded.explain()
     assert "FileScan csv" not in capsys.readouterr().out
+
+
+def test_many_files_are_looked_up_in_few_tasks(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    for i in range(100):
+        write(root, f"listings/2024-01-{i % 5 + 1:02d}/s1-{i:03d}.csv", HEADER + "\n")
+    context = spark.sparkContext
+    context.setJobGroup("lookup", "files are looked up")
+    try:
+        landing.load_feed(spark, root, "listings")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("lookup") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= int(landing.LOOKUP_TASKS[1])
