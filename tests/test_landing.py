@@ -157,3 +157,11 @@ def test_many_files_are_looked_up_in_few_tasks(spark):
     tracker = context.statusTracker()
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("lookup") for s in tracker.getJobInfo(job).stageIds]
     assert 0 < max(s.numTasks for s in stages if s) <= int(landing.LOOKUP_TASKS[1])
+
+
+def test_strict_load_checks_each_line_once(spark, capsys):
+    loaded, aborted = loads.load_strict_by_name(spark, landing_area(), tempfile.mkdtemp(prefix="report-"))
+    assert {r["listing_id"] for r in loaded.collect()} == {"L1", "L2"}
+    assert aborted.count() == 2
+    loaded.explain()
+    assert "FileScan csv" not in capsys.readouterr().out
