@@ -165,3 +165,26 @@ def test_strict_load_checks_each_line_once(spark, capsys):
     assert aborted.count() == 2
     loaded.explain()
     assert "FileScan csv" not in capsys.readouterr().out
+
+
+def test_folders_are_read_whole_only_where_most_files_are_wanted(spark, tmp_path):
+    text = "contact_id,listing_id,contact_source,contact_timestamp\n{0},L1,paid,2025-01-01 00:00:00\n"
+    for folder, count in (("2025-01-01", 3), ("2025-01-02", 5)):
+        (tmp_path / "contacts" / folder).mkdir(parents=True)
+        for i in range(count):
+            (tmp_path / "contacts" / folder / f"s1-{i}.csv").write_text(text.format(f"{folder}/{i}"))
+        (tmp_path / "contacts" / folder / "control.json").write_text("{}")
+    wanted = [f"file:{tmp_path}/contacts/{name}.csv" for name in ("2025-01-01/s1-0", "2025-01-01/s1-2", "2025-01-02/s1-0", "2025-01-02/s1-4")]
+    assert sorted(landing.whole_folders(spark, wanted)) == [f"file:{tmp_path}/contacts/2025-01-01", *wanted[2:]]
+    rows = landing.load_feed(spark, str(tmp_path), "contacts", wanted).collect()
+    assert sorted(r["contact_id"] for r in rows) == ["2025-01-01/0", "2025-01-01/2", "2025-01-02/0", "2025-01-02/4"]
+
+
+def test_one_task_reads_many_small_files(spark, tmp_path):
+    (tmp_path / "contacts" / "2025-01-01").mkdir(parents=True)
+    for i in range(600):
+        (tmp_path / "contacts" / "2025-01-01" / f"s1-{i}.csv").write_text(f"contact_id,listing_id\nC{i},L1\n")
+    loads.ingest_feed(spark, str(tmp_path), "contacts", f"{tmp_path}/raw", f"{tmp_path}/history")
+    stored = spark.read.parquet(f"{tmp_path}/raw")
+    assert stored.count() == 600
+    assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
