@@ -72,3 +72,8 @@ def assert_same_rows(df, sql: str, tables_dir: str) -> None:
     g, e = normalized(got), normalized(expected)
     missing, extra = e - g, g - e
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]} ({len(got)} vs {len(expected)} rows)"
+
+
+def plan_of(df) -> str:
+    """The physical plan that Spark makes for a DataFrame."""
+    return df._jdf.queryExecution().executedPlan().toString()
