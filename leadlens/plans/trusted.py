@@ -44,18 +44,19 @@ def build_trusted_tables(spark: SparkSession, raw_listings: DataFrame, raw_conta
     tested = current.join(rows, "listing_id").withColumn("reasons", failing({**missing, **kind, "listing_id unique": F.col("rows") > 1}))
     trusted_listings = _publish(tested, root, "listings", tuple(current.columns))
 
-    leads = materialize(staging.stage_contacts(raw_contacts).select(*LEAD_COLUMNS).distinct(), "distinct-leads")
-    known = salted_join(leads, trusted_listings.select("listing_id", F.lit(True).alias("known")), "listing_id", "contact_id", "left")
+    leads = staging.stage_contacts(raw_contacts).select(*LEAD_COLUMNS)
+    known = salted_join(leads, trusted_listings.select("listing_id", F.lit(True).alias("known")), "listing_id", "contact_id", "left", distinct=True)
     missing = {f"{c} not_null": F.col(c).isNull() for c in ("contact_id", "contact_timestamp")}
     source = {"contact_source accepted_values": ~F.col("contact_source").isin(*quality.CONTACT_SOURCES)}
     tested = materialize(known.withColumn("reasons", failing({**missing, **source, "listing_id relationships": F.col("known").isNull()})), "tested-leads")
     passing = tested.where(F.size("reasons") == 0)
-    reused = passing.groupBy("contact_id").agg(F.count(F.lit(1)).alias("leads")).where("leads > 1")
+    # Stored, so that Spark knows how few they are before it plans the join.
+    reused = materialize(passing.groupBy("contact_id").agg(F.count(F.lit(1)).alias("leads")).where("leads > 1"), "reused-contact-ids")
     unique = passing.join(reused, "contact_id", "left").withColumn("reasons", failing({"contact_id unique": F.col("leads").isNotNull()}))
     columns = (*LEAD_COLUMNS, "reasons")
     trusted_leads = _publish(unique.select(*columns).unionByName(tested.where(F.size("reasons") > 0).select(*columns)), root, "leads", LEAD_COLUMNS)
 
     publish_table(quality.quality_report(trusted_listings, trusted_leads, mart.leads_mart(trusted_listings, trusted_leads)), f"{root}/quality_report")
-    for table in (current, leads, tested):
+    for table in (current, tested, reused):
         discard(table)
     return trusted_leads

@@ -8,6 +8,7 @@ from conftest import plan_of
 from rows import listing_rows
 
 from leadlens.operators import listings
+from leadlens.operators.skew import salted_join
 
 GOOD = {"created_at": "2024-01-01", "updated_at": "2024-02-05"}
 
@@ -17,3 +18,10 @@ def test_latest_deliveries_are_found_without_sorting(spark):
     current = listings.current_listings(listing_rows(spark, days))
     assert "Sort" not in plan_of(current)
     assert sorted(r["city"] for r in current.collect()) == ["new", "other"]
+
+
+def test_salted_join_counts_equal_rows_once(spark):
+    big = spark.createDataFrame([("x", "k"), ("x", "k"), ("y", "k"), ("z", None), ("z", None)], "id string, key string")
+    small = spark.createDataFrame([("k", 1)], "key string, v int")
+    joined = salted_join(big, small, "key", "id", "left", distinct=True)
+    assert sorted((r["id"], r["v"] or 0) for r in joined.collect()) == [("x", 1), ("y", 1), ("z", 0)]
