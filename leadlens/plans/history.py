@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from leadlens.operators import history as hist
 from leadlens.operators.staging import STAGED_LISTING_COLUMNS, STAGED_LISTING_FIELDS, stage_listings
 from leadlens.session import discard, materialize
-from leadlens.sources.buckets import bucket_versions, merge_buckets, read_buckets, touched_buckets
+from leadlens.sources.buckets import BUCKETS, bucket_versions, merge_buckets, read_buckets, touched_buckets
 from leadlens.sources.store import overwrite_partitions, partition_values, publish_table, read_published
 
 ROW_COLUMNS = (*STAGED_LISTING_COLUMNS, "run_date")
@@ -56,13 +56,15 @@ def history_after(spark: SparkSession, root: str, run: dt.date) -> DataFrame:
 
 
 def _apply(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """State of some buckets after new run rows: the listings that got some are derived again from all of theirs."""
-    touched = fresh.select("listing_id").distinct()
+    """State of some buckets after new run rows: the history of their listings is derived again from all of their rows.
+
+    It is derived in as many tasks as there are buckets, so that a task holds about one bucket
+    of rows. Spark would otherwise join small partitions up to a few large tasks.
+    """
     everything = _of_kind(stored, "row").unionByName(fresh)
-    accepted, conflicts = hist.run_sources(everything.join(touched, "listing_id", "left_semi"), "run_date")
-    kept = stored.where("kind != 'row'").join(touched, "listing_id", "left_anti")
+    accepted, conflicts = hist.run_sources(everything.repartition(BUCKETS, "listing_id"), "run_date")
     parts = {"row": everything, "version": hist.snapshot_history(accepted), "skipped": conflicts}
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [kept, *[part.withColumn("kind", F.lit(kind)) for kind, part in parts.items()]])
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [part.withColumn("kind", F.lit(kind)) for kind, part in parts.items()])
 
 
 def snapshot_step(
@@ -84,7 +86,9 @@ def snapshot_step(
     rows = materialize(hist.run_rows(staged if staged is not None else stage_listings(raw_listings), run_col), "run-rows")
     state = f"{root}/history"
     known = read_buckets(spark, state, STATE, only=touched_buckets(spark, state, rows, "listing_id"))
-    new = rows.subtract(_of_kind(known, "row"))
+    stored = _of_kind(known, "row").toDF(*[f"_stored_{c}" for c in ROW_COLUMNS])
+    # The rows are distinct already, which a set difference would find out again.
+    new = rows.join(stored, [rows[c].eqNullSafe(stored[f"_stored_{c}"]) for c in ROW_COLUMNS], "left_anti")
     if max_runs is not None:
         until = new.select("run_date").distinct().orderBy("run_date").limit(max_runs).agg(F.max("run_date").alias("d")).first()["d"]
         new = new.where(F.col("run_date") <= F.lit(until))

@@ -75,5 +75,6 @@ def merge_buckets(
     if touched:
         merged = merge(read_buckets(spark, root, schema, only=touched), rows).select(*schema.fieldNames())
         number = max([int(n.removeprefix(VERSION_PREFIX)) for n in list_children(spark, layout[0]) if n.startswith(VERSION_PREFIX)], default=0) + 1
-        by_bucket = merged.withColumn("bucket", bucket_of(key, layout[1])).repartition("bucket")
+        # More tasks than buckets, so that few tasks have to sort several buckets.
+        by_bucket = merged.withColumn("bucket", bucket_of(key, layout[1])).repartition(2 * len(touched), "bucket")
         by_bucket.write.partitionBy("bucket").parquet(f"{layout[0]}/{VERSION_PREFIX}{number:06d}")
