@@ -401,8 +401,11 @@ def file_verdicts(files: DataFrame, gate: DataFrame) -> DataFrame:
 
 
 def split_rows(rows: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(admitted, quarantined) rows: every row lands in exactly one; unknown files are quarantined."""
-    tagged = rows.join(verdicts, "file_id", "left")
+    """(admitted, quarantined) rows: every row lands in exactly one; unknown files are quarantined.
+
+    The verdicts, one short row per file, are sent to the rows, which stay where they are.
+    """
+    tagged = rows.join(F.broadcast(verdicts), "file_id", "left")
     admitted = tagged.where(F.coalesce("accepted", F.lit(False))).drop("accepted", "reasons")
     quarantined = tagged.where(~F.coalesce("accepted", F.lit(False))).withColumn(
         "reasons", F.coalesce("reasons", F.array(F.lit("unknown_file")))

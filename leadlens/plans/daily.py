@@ -71,13 +71,14 @@ def validate_and_gate(
     publish_table(deliveries.check_delivery_sla(files, sources), f"{root}/audit/check_delivery_sla")
     gate = publish_verdicts(spark, files, controls, stats, root)
     discard(stats)
-    verdicts = deliveries.file_verdicts(files, gate)
+    verdicts = materialize(deliveries.file_verdicts(files, gate), "file-verdicts")
     out = {}
     for feed, rows in (("listings", listing_rows), ("contacts", contact_rows)):
         admitted, quarantined = deliveries.split_rows(rows, verdicts)
         publish_table(admitted, f"{root}/admitted/{feed}")
         publish_table(quarantined, f"{root}/quarantine/{feed}")
         out[feed] = (read_published(spark, f"{root}/admitted/{feed}"), read_published(spark, f"{root}/quarantine/{feed}"))
+    discard(verdicts)
     return GateResult(out["listings"][0], out["contacts"][0], out["listings"][1], out["contacts"][1], gate)
 
 

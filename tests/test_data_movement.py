@@ -7,7 +7,7 @@ import datetime as dt
 from conftest import plan_of
 from rows import contact_rows, listing_rows
 
-from leadlens.operators import listings, mart, staging
+from leadlens.operators import deliveries, listings, mart, staging
 from leadlens.operators.skew import salted_join
 
 GOOD = {"created_at": "2024-01-01", "updated_at": "2024-02-05"}
@@ -20,6 +20,19 @@ def test_latest_deliveries_are_found_without_sorting(spark):
     assert sorted(r["city"] for r in current.collect()) == ["new", "other"]
 
 
+def test_rows_stay_in_place_when_split_by_verdict(spark):
+    rows = contact_rows(spark, [{"contact_id": str(n), "file_id": n} for n in (1, 2, 3)])
+    verdicts = spark.createDataFrame([(1, True, []), (2, False, ["headers"])], "file_id long, accepted boolean, reasons array<string>").repartition(2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        admitted, quarantined = deliveries.split_rows(rows, verdicts)
+        assert "SortMergeJoin" not in plan_of(admitted) + plan_of(quarantined)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [r["file_id"] for r in admitted.collect()] == [1]
+    assert sorted((r["file_id"], r["reasons"]) for r in quarantined.collect()) == [(2, ["headers"]), (3, ["unknown_file"])]
+
+
 def test_salted_join_counts_equal_rows_once(spark):
     big = spark.createDataFrame([("x", "k"), ("x", "k"), ("y", "k"), ("z", None), ("z", None)], "id string, key string")
     small = spark.createDataFrame([("k", 1)], "key string, v int")
