@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from leadlens.operators import skew
+from leadlens.operators.leads import lead_counts
 from leadlens.operators.skew import hot_keys, salted_join
 
 
@@ -16,3 +20,15 @@ def test_salted_join_equals_plain_join(spark):
         plain = sorted(tuple(r) for r in big.join(small, "key", how).select("id", "key", "v").collect())
         salted = sorted(tuple(r) for r in salted_join(big, small, "key", "id", how, 0.01, 8).select("id", "key", "v").collect())
         assert salted == plain
+
+
+def test_many_rows_are_joined_and_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    leads = spark.range(1000).selectExpr("concat('C', id) contact_id", "concat('L', id % 300) listing_id", "date'2025-01-01' contact_date")
+    listings = spark.range(300).selectExpr("concat('L', id) listing_id", "'North' region", "'house' property_type")
+    for group_by in ((), ("contact_id", "contact_date")):
+        joined = salted_join(leads, listings, "listing_id", spread_by="contact_id", group_by=group_by)
+        rows = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(rows) == 1000
+        assert max(rows) <= 50
+    assert [r["leads_count"] for r in lead_counts(leads, listings).collect()] == [1000]
