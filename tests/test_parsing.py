@@ -98,6 +98,7 @@ def test_parse_date_prefix(spark, raw, expected):
         ("2024-03-05T10:11:12Z", dt.datetime(2024, 3, 5, 10, 11, 12)),
         ("2024-03-05 10:11:12+01:00", dt.datetime(2024, 3, 5, 10, 11, 12)),
         ("2024-03-05 10:11", dt.datetime(2024, 3, 5, 10, 11, 0)),
+        ("2024-03-05T10:11-02:00", dt.datetime(2024, 3, 5, 10, 11, 0)),
         ("05/03/2024 10:11", None),
         ("not available", None),
         ("2024-03-05 24:00:00", None),
